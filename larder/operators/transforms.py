@@ -1,0 +1,62 @@
+"""General table steps: project, derive, filter, aggregate, chain.
+
+Every step is a ``DataFrame -> DataFrame`` function, so a job is a chain of
+``df.transform`` calls that Catalyst optimizes as one plan.  Expression
+arguments accept a ``Column`` or Spark SQL text.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from larder.functions.text import contains_any
+
+Expr = Column | str
+
+
+def _expr(e: Expr) -> Column:
+    return F.expr(e) if isinstance(e, str) else e
+
+
+def project(df: DataFrame, *columns: Expr) -> DataFrame:
+    """Select, reorder, rename or compute columns; SQL text such as 'a + 1 AS b' is allowed."""
+    return df.select(*[_expr(c) for c in columns])
+
+
+def derive(df: DataFrame, columns: Mapping[str, Expr]) -> DataFrame:
+    """Add or replace columns; a replaced column keeps its position and may change type."""
+    return df.withColumns({name: _expr(e) for name, e in columns.items()})
+
+
+def keep(df: DataFrame, condition: Expr) -> DataFrame:
+    """Rows where the predicate is TRUE; FALSE and NULL drop."""
+    return df.where(_expr(condition))
+
+
+def keep_keywords(df: DataFrame, column: str, keywords: Iterable[str], ignore_case: bool = False) -> DataFrame:
+    """Rows whose text contains any of the keywords as a substring."""
+    return df.where(contains_any(column, keywords, ignore_case=ignore_case))
+
+
+def aggregate(df: DataFrame, by: Iterable[Expr], measures: Mapping[str, Expr]) -> DataFrame:
+    """One row per group with the named aggregate expressions.
+
+    Spark aggregates in two phases (partial per task, final after the
+    shuffle), so a key holding a large share of rows is already reduced to
+    one row per task before it moves.
+    """
+    keys = [_expr(k) for k in by]
+    aggs = [_expr(e).alias(name) for name, e in measures.items()]
+    if not keys:
+        return df.agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def chain(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply steps in order as one lazy plan."""
+    for step in steps:
+        df = df.transform(step)
+    return df

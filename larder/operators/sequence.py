@@ -14,6 +14,11 @@ that summary, partitioned by key, holds at most one row per slice the key
 spans.  Joining the summary back fixes the first row of every slice and
 offsets positions and running sums.
 
+The slice a row lands in depends on the sampled range bounds, which depend
+on the order rows arrive in, so the sliced rows are checkpointed once to the
+session's shared checkpoint folder: every later use (and any recomputation
+after a lost executor) then sees the same slices.
+
 The sort key (key + order) must be unique per row; de-duplicate or
 pre-aggregate first.  Key columns must not be NULL.
 """
@@ -25,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import checkpoint_root
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -60,7 +67,8 @@ def sequence_steps(
         local_cols[f"_lag_{c}"] = F.lag(c).over(w)
     for c in running:
         local_cols[f"_run_{c}"] = F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumns(local_cols)
+    checkpoint_root(spark)
+    local = ranged.withColumns(local_cols).checkpoint(eager=True)
 
     summary_aggs = [F.max("_pos").alias("_n")]
     if lag:

@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -49,15 +49,44 @@ def normalized(rows):
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def diff(spark_rows, duck_rows, limit: int = 5):
-    """List of differences between two row sets, compared without order."""
+def _exact_part(row):
+    return tuple(None if isinstance(x, float) else x for x in row)
+
+
+def _close(r1, r2, rel: float) -> bool:
+    for x, y in zip(r1, r2):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def diff(spark_rows, duck_rows, limit: int = 5, rel: float = 1e-9):
+    """List of differences between two row sets, compared without order.
+
+    Floating-point values match within a relative tolerance; everything else
+    must be equal.
+    """
     a, b = normalized(spark_rows), normalized(duck_rows)
     problems = []
     if len(a) != len(b):
         problems.append(f"row count spark={len(a)} duckdb={len(b)}")
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:limit]
-    only_b = [r for r in b if r not in sa][:limit]
+    pool = {}
+    for r in b:
+        pool.setdefault(_exact_part(r), []).append(r)
+    only_a = []
+    for r in a:
+        candidates = pool.get(_exact_part(r), [])
+        for i, c in enumerate(candidates):
+            if _close(r, c, rel):
+                del candidates[i]
+                break
+        else:
+            only_a.append(r)
+    only_b = [r for rs in pool.values() for r in rs]
+    only_a, only_b = only_a[:limit], only_b[:limit]
     if only_a:
         problems.append(f"only in spark: {only_a}")
     if only_b:

@@ -226,3 +226,11 @@ SELECT year, difficulty, grouping(year) = 1 AS year_total, grouping(difficulty)
        count(*) AS rows, avg(total) AS avg_total
 FROM d GROUP BY ROLLUP (year, difficulty)
 """
+
+
+DUMP_DURATION_GUARDED_TEXT_SQL = f"""
+WITH {DUCKDB_LINES}
+SELECT file_id, line_no, coalesce(CAST({duckdb_gated_minutes('cookTime')} AS VARCHAR), 'NA') AS cook_text,
+       coalesce(CAST({duckdb_gated_minutes('prepTime')} AS VARCHAR), 'NA') AS prep_text
+FROM lines
+"""

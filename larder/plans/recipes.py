@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.durations import difficulty, minutes_text, text_minutes, total_minutes, with_minutes
 from larder.functions.text import contains_any, strict_date
+from larder.plans.sqltext import duckdb_difficulty, duckdb_gated_minutes, duckdb_strict_date
 from larder.session import build_session, work_dir
 from larder.sources.files import read_table, write_table
 from larder.sources.tables import PREPROCESSED_SCHEMA, RECIPE_SCHEMA, recipe_dump, table_path
@@ -173,6 +174,43 @@ def keyword_difficulty_report(spark: SparkSession, root: str, keywords: Iterable
     return difficulty_report_from_dump(recipe_dump(spark, root), keywords, ignore_case, with_counts=True)
 
 
+def _duckdb_minutes_text(col: str) -> str:
+    return f"coalesce(CAST({duckdb_gated_minutes(col)} AS VARCHAR), 'NA')"
+
+
+RECIPES_PREPROCESS_SQL = f"""
+SELECT name, ingredients, url, image, {_duckdb_minutes_text('cookTime')} AS cookTime, recipeYield,
+       {duckdb_strict_date('datePublished')} AS datePublished, {_duckdb_minutes_text('prepTime')} AS prepTime, description
+FROM recipe_dump
+"""
+
+RECIPES_DAILY_INGEST_SQL = f"""
+SELECT dump_date, file_id, line_no, name, ingredients, url, image, {_duckdb_minutes_text('cookTime')} AS cookTime,
+       recipeYield, {duckdb_strict_date('datePublished')} AS datePublished, {_duckdb_minutes_text('prepTime')} AS prepTime,
+       description
+FROM recipe_dump
+"""
+
+RECIPES_DIFFICULTY_REPORT_SQL = f"""
+WITH t AS (SELECT {duckdb_gated_minutes('cookTime')} + {duckdb_gated_minutes('prepTime')} AS total
+           FROM recipe_dump WHERE contains(ingredients, 'beef') OR contains(ingredients, 'Beef'))
+SELECT {duckdb_difficulty('total')} AS difficulty, avg(total) AS avg_total_cooking_time FROM t GROUP BY 1
+"""
+
+AVG_TIME_BY_DIFFICULTY_ALL_SQL = f"""
+WITH t AS (SELECT {duckdb_gated_minutes('cookTime')} + {duckdb_gated_minutes('prepTime')} AS total FROM recipe_dump)
+SELECT {duckdb_difficulty('total')} AS difficulty, count(*) AS recipes, count(total) AS timed,
+       avg(total) AS avg_total_cooking_time FROM t GROUP BY 1
+"""
+
+KEYWORD_DIFFICULTY_REPORT_SQL = f"""
+WITH t AS (SELECT {duckdb_gated_minutes('cookTime')} + {duckdb_gated_minutes('prepTime')} AS total
+           FROM recipe_dump WHERE contains(ingredients, 'beef') OR contains(ingredients, 'Beef'))
+SELECT {duckdb_difficulty('total')} AS difficulty, avg(total) AS avg_total_cooking_time, count(*) AS recipes
+FROM t GROUP BY 1
+"""
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m larder.plans.recipes", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="job", required=True)

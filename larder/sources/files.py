@@ -92,6 +92,18 @@ def write_table(
     writer.save(path)
 
 
+def clustered_for_partitions(df: DataFrame, partition_by: Iterable[str], *then: str) -> DataFrame:
+    """Range-partition rows on the output partition columns before a partitioned write.
+
+    Each task then holds a contiguous run of partition values and writes
+    files for only those, instead of every task writing a small file into
+    every partition folder; a large partition value is still spread over
+    several tasks because the range includes the ``then`` columns.
+    """
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    return df.repartitionByRange(n, *[F.col(c) for c in [*partition_by, *then]])
+
+
 def read_day_range(spark: SparkSession, path: str, day_column: str, first, last, format: str = "parquet") -> DataFrame:
     """Rows of a day-partitioned table with ``first <= day <= last``.
 

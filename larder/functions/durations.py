@@ -93,47 +93,87 @@ def gated_minutes(c: Column | str) -> Column:
     return F.when(passes_gate(c), duration_minutes(c))
 
 
-# Java prints doubles outside [1e-3, 1e7) in scientific notation; these pick
-# its parts apart so the text can be rewritten positionally.
+# Java writes doubles as 'iii.fff' within [1e-3, 1e7) and as 'd.dddE[-]x'
+# outside it; these patterns take either form apart.
 _JAVA_SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+_JAVA_POSITIONAL = r"^(-?)([0-9]+)\.([0-9]+)$"
+# Sixteen significant digits, as printed by '%.15e'.
+_SIXTEEN_DIGITS = r"^(-?)([0-9])\.([0-9]+)e([+-][0-9]+)$"
+
+
+def _java_digits(s: Column):
+    """(sign, significant digits, decimal exponent) of Java's text for a double."""
+    sci = s.rlike("E")
+    sign = F.when(sci, F.regexp_extract(s, _JAVA_SCIENTIFIC, 1)).otherwise(F.regexp_extract(s, _JAVA_POSITIONAL, 1))
+    int_part = F.regexp_extract(s, _JAVA_POSITIONAL, 2)
+    frac_part = F.regexp_extract(s, _JAVA_POSITIONAL, 3)
+    frac_zeros = F.length(frac_part) - F.length(F.regexp_replace(frac_part, "^0+", ""))
+    pos_exp = F.when(int_part != "0", F.length(int_part) - 1).otherwise(-frac_zeros - 1)
+    pos_digits = F.regexp_replace(F.concat(int_part, frac_part), "^0+", "")
+    sci_digits = F.concat(F.regexp_extract(s, _JAVA_SCIENTIFIC, 2), F.regexp_extract(s, _JAVA_SCIENTIFIC, 3))
+    digits = F.when(sci, sci_digits).otherwise(pos_digits)
+    exp = F.when(sci, F.regexp_extract(s, _JAVA_SCIENTIFIC, 4).try_cast("int")).otherwise(pos_exp)
+    return sign, F.regexp_replace(digits, "0+$", ""), exp
+
+
+def _python_repr(sign: Column, digits: Column, exp: Column) -> Column:
+    """Python's float text from sign, significant digits and decimal exponent."""
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    n = F.length(digits)
+    int_part = F.substr(F.rpad(digits, F.greatest(exp + 1, n), "0"), F.lit(1), exp + 1)
+    frac_part = F.when(n > exp + 1, F.substr(digits, exp + 2)).otherwise(F.lit("0"))
+    positional_big = F.concat(sign, int_part, F.lit("."), frac_part)
+    positional_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    rest = F.substr(digits, F.lit(2))
+    mantissa = F.when(n > 1, F.concat(F.substr(digits, F.lit(1), F.lit(1)), F.lit("."), rest)).otherwise(digits)
+    magnitude = F.abs(exp).cast("string")
+    scientific = F.concat(sign, mantissa, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
+                          F.when(F.abs(exp) < 10, F.concat(F.lit("0"), magnitude)).otherwise(magnitude))
+    return F.when((exp >= 16) | (exp < -4), scientific).when(exp >= 0, positional_big).otherwise(positional_small)
+
+
+def _bind(value: Column, fn) -> Column:
+    """``fn`` applied to ``value`` evaluated once (bound as a lambda variable).
+
+    Lets a long expression refer to an intermediate result many times
+    without repeating the expression that computes it.
+    """
+    return F.transform(F.array(value), fn).getItem(0)
 
 
 def double_text(m: Column | str) -> Column:
-    """Shortest round-trip decimal text of a DOUBLE, '.0' on whole numbers.
+    """Shortest round-trip decimal text of a DOUBLE, written as Python writes floats.
 
-    Values from 1e-4 up to 1e16 are written positionally ('15.0', '1.5',
-    '12345678.9', '0.00015'); smaller and larger ones in the short
-    scientific form '1.5e-05' / '1e+16'.  NULL stays NULL.
+    '15.0', '1.5', '-5.0', '12345678.9', '0.00015'; below 1e-4 and from 1e16
+    on the short scientific form '1.5e-05' / '1e+16'.  NULL stays NULL.
+
+    Digits come from Java's text, which is shortest except that it sometimes
+    adds a 17th significant digit; then the 16-digit rounding is used when it
+    reads back as the same double.
     """
     m = _col(m)
-    s = m.cast("string")
-    sign = F.regexp_extract(s, _JAVA_SCIENTIFIC, 1)
-    lead = F.regexp_extract(s, _JAVA_SCIENTIFIC, 2)
-    frac = F.regexp_extract(s, _JAVA_SCIENTIFIC, 3)
-    exp = F.regexp_extract(s, _JAVA_SCIENTIFIC, 4).try_cast("int")
-    digits = F.regexp_replace(F.concat(lead, frac), "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    # exp >= 0: integer part is the first exp+1 digits, padded with zeros.
-    int_part = F.substr(F.rpad(digits, F.greatest(exp + 1, F.length(digits)), "0"), F.lit(1), exp + 1)
-    frac_part = F.when(F.length(digits) > exp + 1, F.substr(digits, exp + 2)).otherwise(F.lit("0"))
-    positional_big = F.concat(sign, int_part, F.lit("."), frac_part)
-    # -4 <= exp < 0: '0.' then exp-1 zeros then the digits.
-    positional_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    mantissa = F.when(frac == "0", lead).otherwise(F.concat(lead, F.lit("."), frac))
-    scientific = F.concat(
-        sign,
-        mantissa,
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
-    )
-    converted = (
-        F.when(exp >= 16, scientific)
-        .when(exp >= 0, positional_big)
-        .when(exp >= -4, positional_small)
-        .otherwise(scientific)
-    )
-    return F.when(m.isNull(), F.lit(None).cast("string")).when(s.rlike("E"), converted).otherwise(s)
+    base = F.struct(m.alias("x"), m.cast("string").alias("s"), F.format_string("%.15e", m).alias("sixteen"))
+
+    def parts(t):
+        sign, digits, exp = _java_digits(t["s"])
+        six = t["sixteen"]
+        six_digits = F.regexp_replace(
+            F.concat(F.regexp_extract(six, _SIXTEEN_DIGITS, 2), F.regexp_extract(six, _SIXTEEN_DIGITS, 3)), "0+$", ""
+        )
+        shorter = (F.length(digits) >= 17) & (six.try_cast("double") == t["x"])
+        return F.struct(
+            sign.alias("sign"),
+            F.when(shorter, six_digits).otherwise(digits).alias("digits"),
+            F.when(shorter, F.regexp_extract(six, _SIXTEEN_DIGITS, 4).try_cast("int")).otherwise(exp).alias("exp"),
+            t["x"].alias("x"),
+            t["s"].alias("s"),
+        )
+
+    def render(p):
+        zero = F.when(p["s"].startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0"))
+        return F.when(p["x"] == 0, zero).otherwise(_python_repr(p["sign"], p["digits"], p["exp"]))
+
+    return F.when(m.isNull(), F.lit(None).cast("string")).otherwise(_bind(_bind(base, parts), render))
 
 
 def minutes_text(minutes: Column | str, missing: str = "NA") -> Column:

@@ -61,10 +61,11 @@ def is_blank(c: Column | str) -> Column:
 
 
 def contains_any(c: Column | str, keywords, ignore_case: bool = False) -> Column:
-    """TRUE when the text contains any keyword as a substring; NULL never matches.
+    """TRUE when the text contains any keyword as a substring; NULL text gives NULL.
 
-    Uses ``contains`` rather than a regular expression so that Parquet scans
-    receive a pushed-down ``StringContains`` filter for a single keyword.
+    In a filter NULL counts as no match.  Built from ``contains`` (not a
+    regular expression) and left without a NULL guard so that Parquet scans
+    receive the pushed-down ``StringContains`` filters.
     """
     keywords = list(keywords)
     if not keywords:
@@ -76,7 +77,7 @@ def contains_any(c: Column | str, keywords, ignore_case: bool = False) -> Column
         k = k.lower() if ignore_case else k
         term = subject.contains(k)
         cond = term if cond is None else (cond | term)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def split_lines(c: Column | str) -> Column:

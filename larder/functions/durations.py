@@ -65,11 +65,16 @@ def duration_minutes(c: Column | str, on_invalid: str = "null") -> Column:
         raise ValueError("on_invalid must be 'null' or 'error'")
     c = _col(c)
     seconds = None
-    for group, (_, unit) in enumerate(UNIT_SECONDS, start=2):
-        number = F.regexp_replace(F.regexp_extract(c, DURATION_PATTERN, group), ",", ".")
-        term = F.coalesce(number.try_cast("double"), F.lit(0.0)) * F.lit(float(unit))
+    for unit, unit_seconds in UNIT_SECONDS:
+        # Once the full pattern has matched, each unit letter occurs at most
+        # once, so a short pattern per unit finds its number cheaply.
+        pattern = _unit_pattern(unit)
+        number = F.translate(F.regexp_extract(c, pattern, 1), ",", ".")
+        # Only non-empty matches are cast: a failing cast costs an exception.
+        value = F.when(number != "", number.cast("double")).otherwise(F.lit(0.0))
+        term = value * F.lit(float(unit_seconds))
         seconds = term if seconds is None else seconds + term
-    sign = F.when(F.regexp_extract(c, DURATION_PATTERN, 1) == "-", F.lit(-1.0)).otherwise(F.lit(1.0))
+    sign = F.when(c.startswith("-"), F.lit(-1.0)).otherwise(F.lit(1.0))
     minutes = F.when(is_valid_duration(c), sign * seconds / F.lit(60.0))
     if on_invalid == "error":
         bad = ~is_valid_duration(c) & ~is_missing_duration(c)
@@ -173,7 +178,13 @@ def double_text(m: Column | str) -> Column:
         zero = F.when(p["s"].startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0"))
         return F.when(p["x"] == 0, zero).otherwise(_python_repr(p["sign"], p["digits"], p["exp"]))
 
-    return F.when(m.isNull(), F.lit(None).cast("string")).otherwise(_bind(_bind(base, parts), render))
+    java = m.cast("string")
+    digit_count = F.length(java) - F.when(java.startswith("-"), F.lit(2)).otherwise(F.lit(1))
+    # Within [1e-3, 1e7) Java writes positionally like Python; with at most
+    # 16 digits its text is already the shortest, so most values stop here.
+    plain = (F.abs(m) >= 1e-3) & (F.abs(m) < 1e7) & ~java.contains("E") & (digit_count <= 16)
+    slow = _bind(_bind(base, parts), render)
+    return F.when(m.isNull(), F.lit(None).cast("string")).when(plain, java).otherwise(slow)
 
 
 def minutes_text(minutes: Column | str, missing: str = "NA") -> Column:
@@ -199,7 +210,8 @@ def with_minutes(df, columns: dict, gated: bool = True):
 
 def text_minutes(c: Column | str) -> Column:
     """Minutes back from preprocessed text; 'NA' and any other text give NULL."""
-    return _col(c).try_cast("double")
+    c = _col(c)
+    return F.when(c.rlike(r"^[+-]?[0-9]"), c.try_cast("double"))
 
 
 def total_minutes(cook: Column | str, prep: Column | str) -> Column:
@@ -224,16 +236,23 @@ def difficulty(total: Column | str, null_label: str | None = "medium") -> Column
     return label
 
 
+def _unit_pattern(unit: str) -> str:
+    """Pattern whose group 1 is the number before ``unit`` in an already validated duration."""
+    number = r"([0-9]+(?:[.,][0-9]+)?)"
+    return r"T(?:[0-9.,]+H)?" + number + "M" if unit == "M" else number + unit
+
+
 def duration_minutes_sql(arg: str) -> str:
     """The same computation as :func:`duration_minutes`, as Spark SQL text over ``arg``."""
     pattern = DURATION_PATTERN.replace("\\", "\\\\")
-    parts = " + ".join(
-        f"coalesce(try_cast(replace(regexp_extract({arg}, '{pattern}', {g}), ',', '.') AS DOUBLE), 0D) * {unit}D"
-        for g, (_, unit) in enumerate(UNIT_SECONDS, start=2)
-    )
+    terms = []
+    for unit, unit_seconds in UNIT_SECONDS:
+        unit_pattern = _unit_pattern(unit).replace("\\", "\\\\")
+        number = f"translate(regexp_extract({arg}, '{unit_pattern}', 1), ',', '.')"
+        terms.append(f"(CASE WHEN {number} <> '' THEN CAST({number} AS DOUBLE) ELSE 0D END) * {unit_seconds}D")
     return (
         f"CASE WHEN {arg} RLIKE '{pattern}' AND {arg} RLIKE '[0-9]' THEN "
-        f"(CASE WHEN regexp_extract({arg}, '{pattern}', 1) = '-' THEN -1D ELSE 1D END) * ({parts}) / 60D END"
+        f"(CASE WHEN startswith({arg}, '-') THEN -1D ELSE 1D END) * ({' + '.join(terms)}) / 60D END"
     )
 
 

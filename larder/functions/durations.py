@@ -102,8 +102,8 @@ def gated_minutes(c: Column | str) -> Column:
 # outside it; these patterns take either form apart.
 _JAVA_SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 _JAVA_POSITIONAL = r"^(-?)([0-9]+)\.([0-9]+)$"
-# Sixteen significant digits, as printed by '%.15e'.
-_SIXTEEN_DIGITS = r"^(-?)([0-9])\.([0-9]+)e([+-][0-9]+)$"
+# Java's '%.Ne' text: one digit, then N more after the point when N > 0.
+_FORMATTED_SCIENTIFIC = r"^(-?)([0-9])(?:\.([0-9]+))?e([+-][0-9]+)$"
 
 
 def _java_digits(s: Column):
@@ -146,6 +146,15 @@ def _bind(value: Column, fn) -> Column:
     return F.transform(F.array(value), fn).getItem(0)
 
 
+def _one_digit_fewer(m: Column, n: Column) -> Column:
+    """``m`` in scientific form rounded to ``n - 1`` significant digits (n from 2 to 18)."""
+    out = None
+    for k in range(2, 19):
+        text = F.format_string(f"%.{k - 2}e", m)
+        out = F.when(n == k, text) if out is None else out.when(n == k, text)
+    return out
+
+
 def double_text(m: Column | str) -> Column:
     """Shortest round-trip decimal text of a DOUBLE, written as Python writes floats.
 
@@ -153,23 +162,25 @@ def double_text(m: Column | str) -> Column:
     on the short scientific form '1.5e-05' / '1e+16'.  NULL stays NULL.
 
     Digits come from Java's text, which is shortest except that it sometimes
-    adds a 17th significant digit; then the 16-digit rounding is used when it
-    reads back as the same double.
+    prints one digit too many (17 digits, or '4.9E-324' for '5e-324'); then
+    the rounding to one digit fewer is used when it reads back as the same
+    double.
     """
     m = _col(m)
-    base = F.struct(m.alias("x"), m.cast("string").alias("s"), F.format_string("%.15e", m).alias("sixteen"))
+    base = F.struct(m.alias("x"), m.cast("string").alias("s"))
 
     def parts(t):
         sign, digits, exp = _java_digits(t["s"])
-        six = t["sixteen"]
-        six_digits = F.regexp_replace(
-            F.concat(F.regexp_extract(six, _SIXTEEN_DIGITS, 2), F.regexp_extract(six, _SIXTEEN_DIGITS, 3)), "0+$", ""
+        fewer = _one_digit_fewer(t["x"], F.length(digits))
+        fewer_digits = F.regexp_replace(
+            F.concat(F.regexp_extract(fewer, _FORMATTED_SCIENTIFIC, 2), F.regexp_extract(fewer, _FORMATTED_SCIENTIFIC, 3)),
+            "0+$", "",
         )
-        shorter = (F.length(digits) >= 17) & (six.try_cast("double") == t["x"])
+        shorter = F.coalesce(fewer.try_cast("double") == t["x"], F.lit(False))
         return F.struct(
             sign.alias("sign"),
-            F.when(shorter, six_digits).otherwise(digits).alias("digits"),
-            F.when(shorter, F.regexp_extract(six, _SIXTEEN_DIGITS, 4).try_cast("int")).otherwise(exp).alias("exp"),
+            F.when(shorter, fewer_digits).otherwise(digits).alias("digits"),
+            F.when(shorter, F.regexp_extract(fewer, _FORMATTED_SCIENTIFIC, 4).try_cast("int")).otherwise(exp).alias("exp"),
             t["x"].alias("x"),
             t["s"].alias("s"),
         )

@@ -147,12 +147,8 @@ def _bind(value: Column, fn) -> Column:
 
 
 def _one_digit_fewer(m: Column, n: Column) -> Column:
-    """``m`` in scientific form rounded to ``n - 1`` significant digits (n from 2 to 18)."""
-    out = None
-    for k in range(2, 19):
-        text = F.format_string(f"%.{k - 2}e", m)
-        out = F.when(n == k, text) if out is None else out.when(n == k, text)
-    return out
+    """``m`` in scientific form rounded to ``n - 1`` significant digits; NULL when ``n`` is below 2."""
+    return F.when(n >= 2, F.printf(F.concat(F.lit("%."), (n - 2).cast("string"), F.lit("e")), m))
 
 
 def double_text(m: Column | str) -> Column:

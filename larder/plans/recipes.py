@@ -28,7 +28,7 @@ from larder.functions.durations import difficulty, minutes_text, text_minutes, t
 from larder.functions.text import contains_any, strict_date
 from larder.plans.sqltext import duckdb_difficulty, duckdb_gated_minutes, duckdb_strict_date
 from larder.session import build_session, work_dir
-from larder.sources.files import read_table, write_table
+from larder.sources.files import read_table, spread_small_scan, write_table
 from larder.sources.tables import PREPROCESSED_SCHEMA, RECIPE_SCHEMA, recipe_dump, table_path
 
 # Ingredient spellings the standard report looks for (case-sensitive substrings).
@@ -97,7 +97,7 @@ def difficulty_report_from_dump(
 
 def preprocess_job(spark: SparkSession, input_path: str, output_path: str, input_format: str = "json", options=None) -> None:
     """Read dump lines with the declared nine-field schema and save the preprocessed Parquet."""
-    raw = read_table(spark, input_path, input_format, schema=RECIPE_SCHEMA, options=options)
+    raw = spread_small_scan(read_table(spark, input_path, input_format, schema=RECIPE_SCHEMA, options=options))
     write_table(preprocess(raw), output_path, format="parquet", mode="overwrite")
 
 

@@ -1,8 +1,8 @@
-"""DuckDB SQL fragments for the reference queries that test the Spark jobs.
+"""DuckDB SQL fragments for the expected-result statements that test the Spark jobs.
 
 The jobs themselves never run this text; tests run it on DuckDB over the
 same Parquet tables and compare.  The duration rule is spelled out here once
-so every reference query uses the same definition.
+so every expected-result statement uses the same definition.
 """
 
 from __future__ import annotations

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.sources.files import spread_small_scan
+
 # The nine recipe fields of a dump line, in dump order, as the dump carries them.
 RECIPE_FIELDS = (
     "name",
@@ -44,6 +46,9 @@ MANIFEST_SCHEMA = (
 )
 
 LINE_KEY = ("file_id", "line_no")
+FEED_KEY = ("feed_partition", "msg_offset")
+# Per table, the columns whose equal values mark copies of one record.
+TABLE_KEYS = {"recipe_dump": LINE_KEY, "change_feed": FEED_KEY, "dump_files": ("file_id",)}
 # Order of a recipe's versions: later dump day first, then file, then line.
 VERSION_ORDER = ("dump_date", "file_id", "line_no")
 
@@ -53,8 +58,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` stored under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """The table ``name`` stored under ``root``, spread over all cores if its scan is too narrow."""
+    return spread_small_scan(spark.read.parquet(table_path(root, name)), TABLE_KEYS.get(name, ()))
 
 
 def recipe_dump(spark: SparkSession, root: str) -> DataFrame:

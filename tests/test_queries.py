@@ -8,7 +8,7 @@ from compare import diff, duckdb_connection
 from larder.plans import catalog, dump_quality, durations, feed, history, io_jobs, recipes
 from larder.streaming import feed_stream
 
-# (job, reference SQL); the job reads the tables, DuckDB runs the SQL on them.
+# (job, expected-result SQL); the job reads the tables, DuckDB runs the SQL on them.
 CASES = [
     (recipes.recipes_preprocess, recipes.RECIPES_PREPROCESS_SQL),
     (recipes.recipes_difficulty_report, recipes.RECIPES_DIFFICULTY_REPORT_SQL),
@@ -85,17 +85,21 @@ def connections(data_dir):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, connections, dataset, job, sql):
+def test_matches_expected_sql(spark, data_dir, connections, dataset, job, sql):
     got = job(spark, f"{data_dir}/{dataset}").collect()
     want = connections[dataset].execute(sql).fetchall()
     assert diff(got, want) == []
 
 
+def _blank_to_null(rows):
+    """CSV writes NULL and '' alike, so compare them as equal."""
+    return [tuple(None if x == "" else x for x in r) for r in rows]
+
+
 def test_csv_roundtrip_keeps_rows(spark, data_dir, connections):
     got = io_jobs.dump_csv_roundtrip(spark, f"{data_dir}/sf0.01").collect()
     want = connections["sf0.01"].execute(io_jobs.DUMP_CSV_ROUNDTRIP_SQL).fetchall()
-    blank = lambda rows: [tuple(None if x == "" else x for x in r) for r in rows]
-    assert diff(blank(got), blank(want)) == []
+    assert diff(_blank_to_null(got), _blank_to_null(want)) == []
 
 
 def test_sketches_stay_within_their_bounds(spark, data_dir, connections):

@@ -58,20 +58,36 @@ def reads_from(df: DataFrame, path: str) -> bool:
     return False
 
 
+# Below this many input bytes per core, spreading costs more than it saves.
+SPREAD_MIN_BYTES_PER_CORE = 512 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` in bytes (file sizes for a plain scan); None if unknown."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def spread_small_scan(df: DataFrame, key: Iterable[str] = ()) -> DataFrame:
     """Hash-partition a scan over all cores when it yields fewer partitions than there are cores.
 
     A large dataset splits into many more partitions than the cluster has
-    cores and is returned unchanged.  A small file written as a single row
-    group is read by one task however it is split, which leaves every other
-    core idle during per-row work such as regexes and JSON parsing; its rows
-    are dealt out first.  Partitioning on ``key`` (the table's line key) keeps
-    the copies of one line together, so a later de-duplication on that key
-    needs no second shuffle.  ``key`` must not be dominated by one value.
+    cores and is returned unchanged, and so is an input too small to be
+    worth a shuffle.  In between, a file written as a single row group is
+    read by one task however it is split, which leaves every other core idle
+    during per-row work such as regexes and JSON parsing; its rows are dealt
+    out first.  Partitioning on ``key`` (the table's line key) keeps the
+    copies of one line together, so a later de-duplication on that key needs
+    no second shuffle.  ``key`` must not be dominated by one value.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
+    size = estimated_bytes(df)
+    if size is not None and size < cores * SPREAD_MIN_BYTES_PER_CORE:
+        return df
     # Without a key every column is hashed: unlike round-robin, that needs no
     # sort to place rows the same way again when a task is retried.
     key = list(key) or df.columns

@@ -19,8 +19,8 @@ def test_preprocess_is_one_stage_without_python(spark, sf001):
     assert "Exchange" not in plan
 
 
-def test_narrow_scan_is_spread_on_its_line_key(spark, sf001):
-    raw = spark.read.parquet(f"{sf001}/recipe_dump.parquet")
+def test_narrow_scan_is_spread_on_its_line_key(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.1/recipe_dump.parquet")
     assert raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
     spread = spread_small_scan(raw, ["file_id", "line_no"])
     assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
@@ -29,6 +29,11 @@ def test_narrow_scan_is_spread_on_its_line_key(spark, sf001):
     assert physical(spread.dropDuplicates(["file_id", "line_no"])).count("Exchange") == 1
 
 
+def test_tiny_scan_is_left_alone(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/recipe_dump.parquet")
+    assert spread_small_scan(raw, ["file_id", "line_no"]) is raw
+
+
 def test_wide_scan_is_left_alone(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/recipe_dump.parquet")
     cores = spark.sparkContext.defaultParallelism

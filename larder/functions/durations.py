@@ -98,57 +98,18 @@ def gated_minutes(c: Column | str) -> Column:
     return F.when(passes_gate(c), duration_minutes(c))
 
 
-# Java writes doubles as 'iii.fff' within [1e-3, 1e7) and as 'd.dddE[-]x'
-# outside it; these patterns take either form apart.
-_JAVA_SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-_JAVA_POSITIONAL = r"^(-?)([0-9]+)\.([0-9]+)$"
-# Java's '%.Ne' text: one digit, then N more after the point when N > 0.
-_FORMATTED_SCIENTIFIC = r"^(-?)([0-9])(?:\.([0-9]+))?e([+-][0-9]+)$"
-
-
-def _java_digits(s: Column):
-    """(sign, significant digits, decimal exponent) of Java's text for a double."""
-    sci = s.rlike("E")
-    sign = F.when(sci, F.regexp_extract(s, _JAVA_SCIENTIFIC, 1)).otherwise(F.regexp_extract(s, _JAVA_POSITIONAL, 1))
-    int_part = F.regexp_extract(s, _JAVA_POSITIONAL, 2)
-    frac_part = F.regexp_extract(s, _JAVA_POSITIONAL, 3)
-    frac_zeros = F.length(frac_part) - F.length(F.regexp_replace(frac_part, "^0+", ""))
-    pos_exp = F.when(int_part != "0", F.length(int_part) - 1).otherwise(-frac_zeros - 1)
-    pos_digits = F.regexp_replace(F.concat(int_part, frac_part), "^0+", "")
-    sci_digits = F.concat(F.regexp_extract(s, _JAVA_SCIENTIFIC, 2), F.regexp_extract(s, _JAVA_SCIENTIFIC, 3))
-    digits = F.when(sci, sci_digits).otherwise(pos_digits)
-    exp = F.when(sci, F.regexp_extract(s, _JAVA_SCIENTIFIC, 4).try_cast("int")).otherwise(pos_exp)
-    return sign, F.regexp_replace(digits, "0+$", ""), exp
-
-
-def _python_repr(sign: Column, digits: Column, exp: Column) -> Column:
-    """Python's float text from sign, significant digits and decimal exponent."""
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    n = F.length(digits)
-    int_part = F.substr(F.rpad(digits, F.greatest(exp + 1, n), "0"), F.lit(1), exp + 1)
-    frac_part = F.when(n > exp + 1, F.substr(digits, exp + 2)).otherwise(F.lit("0"))
-    positional_big = F.concat(sign, int_part, F.lit("."), frac_part)
-    positional_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    rest = F.substr(digits, F.lit(2))
-    mantissa = F.when(n > 1, F.concat(F.substr(digits, F.lit(1), F.lit(1)), F.lit("."), rest)).otherwise(digits)
-    magnitude = F.abs(exp).cast("string")
-    scientific = F.concat(sign, mantissa, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-                          F.when(F.abs(exp) < 10, F.concat(F.lit("0"), magnitude)).otherwise(magnitude))
-    return F.when((exp >= 16) | (exp < -4), scientific).when(exp >= 0, positional_big).otherwise(positional_small)
-
-
-def _bind(value: Column, fn) -> Column:
-    """``fn`` applied to ``value`` evaluated once (bound as a lambda variable).
-
-    Lets a long expression refer to an intermediate result many times
-    without repeating the expression that computes it.
-    """
-    return F.transform(F.array(value), fn).getItem(0)
+# Java writes doubles as 'iii.fff' within [1e-3, 1e7) and as 'd.dddE[-]n'
+# outside it; Java's formatter writes '%.Ne' as 'd.ddde+nn'.  Groups: 1 the
+# mantissa, 2 the decimal exponent.
+_SCIENTIFIC_TEXT = r"^(-?[0-9](?:\.[0-9]+)?)[eE]([+-]?[0-9]+)$"
+# Wide enough for 16 integer digits and 17 significant digits after 1e-4.
+_POSITIONAL_DECIMAL = "decimal(38,22)"
 
 
-def _one_digit_fewer(m: Column, n: Column) -> Column:
-    """``m`` in scientific form rounded to ``n - 1`` significant digits; NULL when ``n`` is below 2."""
-    return F.when(n >= 2, F.printf(F.concat(F.lit("%."), (n - 2).cast("string"), F.lit("e")), m))
+def _significant_digits(java: Column) -> Column:
+    """Number of significant digits in Java's text for a non-zero double."""
+    digits = F.regexp_replace(F.regexp_extract(java, r"^-?([0-9.]+)", 1), r"\.", "")
+    return F.length(F.regexp_replace(F.regexp_replace(digits, "^0+", ""), "0+$", ""))
 
 
 def double_text(m: Column | str) -> Column:
@@ -158,40 +119,47 @@ def double_text(m: Column | str) -> Column:
     on the short scientific form '1.5e-05' / '1e+16'.  NULL stays NULL.
 
     Digits come from Java's text, which is shortest except that it sometimes
-    prints one digit too many (17 digits, or '4.9E-324' for '5e-324'); then
-    the rounding to one digit fewer is used when it reads back as the same
-    double.
+    prints too many: 17 or 18 digits where 15 or 16 read back, or '4.9E-324'
+    for '5e-324'.  Then the shortest rounding that reads back as the same
+    double is used.  The positional form is that text cast to a wide decimal, the
+    scientific form its mantissa and exponent rewritten.
     """
     m = _col(m)
-    base = F.struct(m.alias("x"), m.cast("string").alias("s"))
-
-    def parts(t):
-        sign, digits, exp = _java_digits(t["s"])
-        fewer = _one_digit_fewer(t["x"], F.length(digits))
-        fewer_digits = F.regexp_replace(
-            F.concat(F.regexp_extract(fewer, _FORMATTED_SCIENTIFIC, 2), F.regexp_extract(fewer, _FORMATTED_SCIENTIFIC, 3)),
-            "0+$", "",
-        )
-        shorter = F.coalesce(fewer.try_cast("double") == t["x"], F.lit(False))
-        return F.struct(
-            sign.alias("sign"),
-            F.when(shorter, fewer_digits).otherwise(digits).alias("digits"),
-            F.when(shorter, F.regexp_extract(fewer, _FORMATTED_SCIENTIFIC, 4).try_cast("int")).otherwise(exp).alias("exp"),
-            t["x"].alias("x"),
-            t["s"].alias("s"),
-        )
-
-    def render(p):
-        zero = F.when(p["s"].startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0"))
-        return F.when(p["x"] == 0, zero).otherwise(_python_repr(p["sign"], p["digits"], p["exp"]))
-
     java = m.cast("string")
+    n = _significant_digits(java)
+
+    def reads_back(text: Column) -> Column:
+        return F.coalesce(text.try_cast("double") == m, F.lit(False))
+
+    # With 17 or more digits the shortest form may be a rounding to 15 or 16
+    # digits; 17 digits always read back.  Shorter output may be one digit long.
+    to_15, to_16, to_17 = (F.format_string(f"%.{k - 1}e", m) for k in (15, 16, 17))
+    fewer = F.printf(F.concat(F.lit("%."), (n - 2).cast("string"), F.lit("e")), m)
+    digits = (
+        F.when(n >= 17, F.when(reads_back(to_15), to_15).when(reads_back(to_16), to_16).otherwise(to_17))
+        .when((n >= 2) & reads_back(F.when(n >= 2, fewer)), fewer)
+        .otherwise(java)
+    )
+
+    plain = F.regexp_replace(digits.cast(_POSITIONAL_DECIMAL).cast("string"), "0+$", "")
+    positional = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+
+    mantissa = F.regexp_replace(F.regexp_replace(F.regexp_extract(digits, _SCIENTIFIC_TEXT, 1), "0+$", ""), r"\.$", "")
+    exp = F.regexp_extract(digits, _SCIENTIFIC_TEXT, 2).cast("int")
+    magnitude = F.abs(exp).cast("string")
+    scientific = F.concat(mantissa, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
+                          F.when(F.abs(exp) < 10, F.concat(F.lit("0"), magnitude)).otherwise(magnitude))
+
     digit_count = F.length(java) - F.when(java.startswith("-"), F.lit(2)).otherwise(F.lit(1))
     # Within [1e-3, 1e7) Java writes positionally like Python; with at most
     # 16 digits its text is already the shortest, so most values stop here.
-    plain = (F.abs(m) >= 1e-3) & (F.abs(m) < 1e7) & ~java.contains("E") & (digit_count <= 16)
-    slow = _bind(_bind(base, parts), render)
-    return F.when(m.isNull(), F.lit(None).cast("string")).when(plain, java).otherwise(slow)
+    java_is_shortest = (F.abs(m) >= 1e-3) & (F.abs(m) < 1e7) & ~java.contains("E") & (digit_count <= 16)
+    return (
+        F.when(m.isNull(), F.lit(None).cast("string"))
+        .when(java_is_shortest | (m == 0), java)
+        .when((F.abs(m) >= 1e-4) & (F.abs(m) < 1e16), positional)
+        .otherwise(scientific)
+    )
 
 
 def minutes_text(minutes: Column | str, missing: str = "NA") -> Column:

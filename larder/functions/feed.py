@@ -37,6 +37,32 @@ def payload_variant(payload: Column | str) -> Column:
     return F.when(shaped & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
+# One complete JSON scalar: null, a boolean, a number or a string.
+_JSON_SCALAR = r'^(null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|"(?s:.*)")\z'
+
+
+def dead_letter_reason(payload: Column | str) -> Column:
+    """Why a payload is not a change object: 'empty', 'not_object' or 'not_json'.
+
+    'not_object' is complete JSON whose top-level value is a scalar, null or
+    an array; 'not_json' is anything else, such as truncated text or a value
+    followed by more text.
+    """
+    p = _col(payload)
+    t = F.regexp_replace(p, r"^\s+|\s+\z", "")
+    kind = F.schema_of_variant(F.try_parse_json(p))
+    whole = (
+        (kind.startswith("OBJECT") & t.startswith("{") & t.endswith("}"))
+        | (kind.startswith("ARRAY") & t.startswith("[") & t.endswith("]"))
+        | (~kind.startswith("OBJECT") & ~kind.startswith("ARRAY") & t.rlike(_JSON_SCALAR))
+    )
+    return (
+        F.when(p.isNull() | (t == ""), F.lit("empty"))
+        .when(kind.isNotNull() & whole & ~kind.startswith("OBJECT"), F.lit("not_object"))
+        .otherwise(F.lit("not_json"))
+    )
+
+
 def variant_string(v: Column, path: str) -> Column:
     """The JSON string at ``path``; NULL when absent, JSON null or not a string."""
     field = F.try_variant_get(v, path, "variant")

@@ -10,10 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.durations import is_missing_duration, is_valid_duration
+from larder.functions.durations import (
+    is_missing_duration,
+    is_valid_duration,
+    minutes_text,
+    passes_gate,
+    with_minutes,
+)
 from larder.functions.text import contains_any, is_blank, strict_date, strip_blanks
 from larder.operators.latest import distinct_lines
-from larder.plans.sqltext import DUCKDB_LINES, duckdb_strict_date, duckdb_valid
+from larder.plans.sqltext import DUCKDB_LINES, duckdb_gated_minutes, duckdb_minutes, duckdb_strict_date, duckdb_valid
 from larder.session import work_dir
 from larder.sources.files import read_table, write_table
 from larder.sources.tables import dump_files, recipe_dump
@@ -82,6 +88,43 @@ GROUP BY ALL
 """
 
 
+def duration_spelling_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per duration column and distinct spelling: rows, status, minutes, gate and preprocessed text.
+
+    Spellings are counted first, so the parsing runs once per distinct
+    spelling instead of once per row, and a very common spelling is reduced
+    inside every task before the shuffle.
+    """
+    values = duration_values(recipe_dump(spark, root).select("cookTime", "prepTime"))
+    counts = values.groupBy("column", "raw_text").agg(F.count(F.lit(1)).alias("rows"))
+    parsed = with_minutes(counts, {"_minutes": "raw_text"}, gated=False)
+    parsed = with_minutes(parsed, {"_gated": "raw_text"})
+    status = (
+        F.when(is_missing_duration("raw_text"), F.lit("missing"))
+        .when(is_valid_duration("raw_text"), F.lit("valid"))
+        .otherwise(F.lit("invalid"))
+    )
+    return parsed.select(
+        "column", "raw_text", "rows", status.alias("status"), F.col("_minutes").alias("minutes"),
+        passes_gate("raw_text").alias("passes_gate"), minutes_text("_gated").alias("preprocessed"),
+    )
+
+
+DURATION_SPELLING_OUTCOMES_SQL = f"""
+WITH v AS (
+  SELECT 'cookTime' AS "column", cookTime AS raw_text FROM recipe_dump
+  UNION ALL SELECT 'prepTime', prepTime FROM recipe_dump),
+c AS (SELECT "column", raw_text, count(*) AS rows FROM v GROUP BY ALL)
+SELECT "column", raw_text, rows,
+       CASE WHEN raw_text IS NULL OR raw_text IN ('', 'PT') THEN 'missing'
+            WHEN {duckdb_valid('raw_text')} THEN 'valid' ELSE 'invalid' END AS status,
+       {duckdb_minutes('raw_text')} AS minutes,
+       coalesce(regexp_matches(raw_text, '[0-9][HM]'), false) AS passes_gate,
+       coalesce(CAST({duckdb_gated_minutes('raw_text')} AS VARCHAR), 'NA') AS preprocessed
+FROM c
+"""
+
+
 def beef_share_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly share of rows mentioning beef in any case, and rows with no cook time."""
     dump = recipe_dump(spark, root)

@@ -25,6 +25,7 @@ CASES = [
     (dump_quality.dump_day_volume, dump_quality.DUMP_DAY_VOLUME_SQL),
     (dump_quality.recipes_per_file, dump_quality.RECIPES_PER_FILE_SQL),
     (dump_quality.duration_parse_failures, dump_quality.DURATION_PARSE_FAILURES_SQL),
+    (dump_quality.duration_spelling_outcomes, dump_quality.DURATION_SPELLING_OUTCOMES_SQL),
     (dump_quality.beef_share_by_month, dump_quality.BEEF_SHARE_BY_MONTH_SQL),
     (dump_quality.yield_text_counts, dump_quality.YIELD_TEXT_COUNTS_SQL),
     (dump_quality.most_dumped_recipes, dump_quality.MOST_DUMPED_RECIPES_SQL),
@@ -72,6 +73,7 @@ CASES = [
     (io_jobs.feed_day_range_read, io_jobs.FEED_DAY_RANGE_READ_SQL),
     (io_jobs.recipes_daily_ingest, recipes.RECIPES_DAILY_INGEST_SQL),
     (feed_stream.change_feed_stream_ingest, feed_stream.CHANGE_FEED_STREAM_INGEST_SQL),
+    (feed_stream.feed_dead_letter, feed_stream.FEED_DEAD_LETTER_SQL),
     (feed_stream.feed_hourly_change_windows, feed_stream.FEED_HOURLY_CHANGE_WINDOWS_SQL),
 ]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.plans import feed
 from larder.sources.files import write_table
 from larder.sources.tables import change_feed
+from larder.functions.feed import dead_letter_reason
 from larder.streaming import feed_stream as fs
 
 
@@ -42,3 +43,15 @@ def test_watermark_windows_drop_only_late_events(spark, sf001):
     everything = {(r.window_start, r.op): r.changes for r in fs.feed_hourly_change_windows(spark, sf001).collect()}
     for r in windows.collect():
         assert r.changes <= everything[(r.window_start, r.op)]
+
+
+def test_dead_letter_reasons(spark):
+    # Payload texts made up for the test: blank, scalars, arrays and broken JSON.
+    cases = [
+        ("", "empty"), ("  \n", "empty"), ("null", "not_object"), ("12", "not_object"),
+        ('"text"', "not_object"), ("[1, 2]", "not_object"), ('{"change_id": "a"', "not_json"),
+        ("not json", "not_json"), ("{} trailing", "not_json"), ("[1] trailing", "not_json"), ("nul", "not_json"),
+    ]
+    df = spark.createDataFrame(cases, "payload STRING, want STRING")
+    got = df.select("want", dead_letter_reason("payload").alias("got")).collect()
+    assert [r.got for r in got] == [r.want for r in got]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from larder.operators.latest import current_versions
 from larder.plans import recipes
+from larder.plans.io_jobs import ingest_days, report_for_days
 from larder.sources.files import spread_small_scan
 from larder.sources.tables import recipe_dump
 
@@ -57,3 +58,16 @@ def test_latest_version_aggregates_partially(spark, sf001):
     plan = physical(current_versions(recipe_dump(spark, sf001), ["name"]))
     assert "partial_max" in plan
     assert "Window" not in plan
+
+
+def test_day_range_report_reads_only_its_day_folders(spark, sf001, tmp_path):
+    table = str(tmp_path / "daily")
+    ingest_days(recipe_dump(spark, sf001), table)
+    all_days = sorted({f.split("dump_date=")[1].split("/")[0] for f in spark.read.parquet(table).inputFiles()})
+    first, last = all_days[1], all_days[2]
+    report = report_for_days(spark, table, first, last)
+    plan = physical(report)
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "(dump_date#" in partition_filters
+    assert f">= {first})" in partition_filters and f"<= {last})" in partition_filters
+    assert "dump_date" not in plan.split("PushedFilters: [")[1].split("]")[0]

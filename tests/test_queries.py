@@ -72,6 +72,7 @@ CASES = [
     (io_jobs.dump_write_modes, io_jobs.DUMP_WRITE_MODES_SQL),
     (io_jobs.feed_day_range_read, io_jobs.FEED_DAY_RANGE_READ_SQL),
     (io_jobs.recipes_daily_ingest, recipes.RECIPES_DAILY_INGEST_SQL),
+    (io_jobs.report_day_range, io_jobs.REPORT_DAY_RANGE_SQL),
     (feed_stream.change_feed_stream_ingest, feed_stream.CHANGE_FEED_STREAM_INGEST_SQL),
     (feed_stream.feed_dead_letter, feed_stream.FEED_DEAD_LETTER_SQL),
     (feed_stream.feed_hourly_change_windows, feed_stream.FEED_HOURLY_CHANGE_WINDOWS_SQL),

@@ -112,19 +112,8 @@ def _significant_digits(java: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_replace(digits, "^0+", ""), "0+$", ""))
 
 
-def double_text(m: Column | str) -> Column:
-    """Shortest round-trip decimal text of a DOUBLE, written as Python writes floats.
-
-    '15.0', '1.5', '-5.0', '12345678.9', '0.00015'; below 1e-4 and from 1e16
-    on the short scientific form '1.5e-05' / '1e+16'.  NULL stays NULL.
-
-    Digits come from Java's text, which is shortest except that it sometimes
-    prints too many: 17 or 18 digits where 15 or 16 read back, or '4.9E-324'
-    for '5e-324'.  Then the shortest rounding that reads back as the same
-    double is used.  The positional form is that text cast to a wide decimal, the
-    scientific form its mantissa and exponent rewritten.
-    """
-    m = _col(m)
+def _rare_double_text(m: Column) -> Column:
+    """:func:`double_text` for values outside Java's short positional range, or with 17+ digits."""
     java = m.cast("string")
     n = _significant_digits(java)
 
@@ -134,10 +123,10 @@ def double_text(m: Column | str) -> Column:
     # With 17 or more digits the shortest form may be a rounding to 15 or 16
     # digits; 17 digits always read back.  Shorter output may be one digit long.
     to_15, to_16, to_17 = (F.format_string(f"%.{k - 1}e", m) for k in (15, 16, 17))
-    fewer = F.printf(F.concat(F.lit("%."), (n - 2).cast("string"), F.lit("e")), m)
+    fewer = F.when(n >= 2, F.printf(F.concat(F.lit("%."), (n - 2).cast("string"), F.lit("e")), m))
     digits = (
         F.when(n >= 17, F.when(reads_back(to_15), to_15).when(reads_back(to_16), to_16).otherwise(to_17))
-        .when((n >= 2) & reads_back(F.when(n >= 2, fewer)), fewer)
+        .when(reads_back(fewer), fewer)
         .otherwise(java)
     )
 
@@ -149,17 +138,33 @@ def double_text(m: Column | str) -> Column:
     magnitude = F.abs(exp).cast("string")
     scientific = F.concat(mantissa, F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
                           F.when(F.abs(exp) < 10, F.concat(F.lit("0"), magnitude)).otherwise(magnitude))
+    return F.when((F.abs(m) >= 1e-4) & (F.abs(m) < 1e16), positional).otherwise(scientific)
+
+
+def double_text(m: Column | str) -> Column:
+    """Shortest round-trip decimal text of a DOUBLE, written as Python writes floats.
 
+    '15.0', '1.5', '-5.0', '12345678.9', '0.00015'; below 1e-4 and from 1e16
+    on the short scientific form '1.5e-05' / '1e+16'.  NULL stays NULL.
+
+    Digits come from Java's text, which is shortest except that it sometimes
+    prints too many: 17 or 18 digits where 15 or 16 read back, or '4.9E-324'
+    for '5e-324'.  Then the shortest rounding that reads back as the same
+    double is used.  The positional form is that text cast to a wide decimal,
+    the scientific form its mantissa and exponent rewritten.
+    """
+    m = _col(m)
+    java = m.cast("string")
     digit_count = F.length(java) - F.when(java.startswith("-"), F.lit(2)).otherwise(F.lit(1))
     # Within [1e-3, 1e7) Java writes positionally like Python; with at most
     # 16 digits its text is already the shortest, so most values stop here.
     java_is_shortest = (F.abs(m) >= 1e-3) & (F.abs(m) < 1e7) & ~java.contains("E") & (digit_count <= 16)
-    return (
-        F.when(m.isNull(), F.lit(None).cast("string"))
-        .when(java_is_shortest | (m == 0), java)
-        .when((F.abs(m) >= 1e-4) & (F.abs(m) < 1e16), positional)
-        .otherwise(scientific)
-    )
+    # The rare values take the long route inside a lambda, which Spark
+    # evaluates without generating code: inlined, it would make the generated
+    # method of the whole stage too large for the JIT compiler, and every row
+    # would run interpreted.
+    rare = F.transform(F.array(m), _rare_double_text).getItem(0)
+    return F.when(m.isNull(), F.lit(None).cast("string")).when(java_is_shortest | (m == 0), java).otherwise(rare)
 
 
 def minutes_text(minutes: Column | str, missing: str = "NA") -> Column:

@@ -14,12 +14,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for timestamps, adaptive execution for
-# partition sizing and skew, and no web UI for batch runs.
+# partition sizing and skew, and no web UI for batch runs.  The generated-code
+# limit matches HotSpot's: payload parsing and duration text make large
+# expressions, and a stage whose generated method is larger than the JIT
+# compiles would run every row interpreted; above the limit Spark generates
+# code per operator instead.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 

@@ -34,6 +34,8 @@ HOURS_OR_MINUTES_GATE = r"[0-9][HM]"
 # Text that stands for "no duration given" rather than a malformed one.
 MISSING_TEXTS = ("", "PT")
 
+# Difficulty thresholds in total minutes: easy below 30, hard above 60,
+# medium from 30 to 60 inclusive.
 DIFFICULTY_EASY_BELOW = 30.0
 DIFFICULTY_HARD_ABOVE = 60.0
 

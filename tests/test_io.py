@@ -103,3 +103,42 @@ def test_inferred_schema_and_reader_modes(spark, tmp_path):
     assert modes["PERMISSIVE"].rows == 3 and modes["PERMISSIVE"].corrupt_rows == 1
     assert modes["DROPMALFORMED"].rows == 2
     assert modes["FAILFAST"].error is not None
+
+
+def test_json_files_audit_flags_each_kind_of_file(spark, tmp_path):
+    # Made-up dump files for the test: one complete, one truncated, one with a broken
+    # line, one the manifest does not list; the manifest also names a file never delivered.
+    import gzip
+    import json as _json
+
+    from larder.plans.io_jobs import json_files_audit
+
+    def write(rel, lines, gz=False):
+        path = tmp_path / rel
+        path.parent.mkdir(parents=True, exist_ok=True)
+        opener = gzip.open if gz else open
+        with opener(path, "wt", encoding="utf-8") as f:
+            f.write("".join(line + "\n" for line in lines))
+
+    def line(n):
+        return _json.dumps({"file_id": 1, "line_no": n, "url": f"u{n}", "name": "é"})
+
+    write("input/2019/06/01/recipes-1.json", [line(1), line(2)])
+    write("input/2019/06/01/recipes-2.json.gz", [line(1)], gz=True)
+    write("input/2019/06/02/recipes-3.json", [line(1), '{"file_id": 3, "line_no": 2, "url": "u', line(3)])
+    write("input/2019/06/02/extra.json", [line(1)])
+    manifest = spark.createDataFrame(
+        [(1, "input/2019/06/01/recipes-1.json", 2), (2, "input/2019/06/01/recipes-2.json.gz", 3),
+         (3, "input/2019/06/02/recipes-3.json", 3), (4, "input/2019/06/03/recipes-4.json", 5)],
+        "file_id BIGINT, path STRING, declared_lines BIGINT",
+    )
+    schema = "file_id BIGINT, line_no INT, url STRING, name STRING"
+    got = {r.path: (r.lines_read, r.bad_lines, r.distinct_lines, r.status)
+           for r in json_files_audit(spark, str(tmp_path), manifest, schema).collect()}
+    assert got == {
+        "input/2019/06/01/recipes-1.json": (2, 0, 2, "ok"),
+        "input/2019/06/01/recipes-2.json.gz": (1, 0, 1, "truncated"),
+        "input/2019/06/02/recipes-3.json": (3, 1, 2, "truncated"),
+        "input/2019/06/02/extra.json": (1, 0, 1, "unlisted"),
+        "input/2019/06/03/recipes-4.json": (0, 0, 0, "missing"),
+    }

@@ -125,6 +125,55 @@ FROM r WHERE rn = 1 GROUP BY ALL
 """
 
 
+def redelivery_report(feed: DataFrame) -> DataFrame:
+    """Per arrival day: messages read, redelivered copies and changes re-sent under a new offset.
+
+    A redelivery is a row beyond the first for one (feed_partition,
+    msg_offset); copies of a message share its arrival day.  A re-send is a
+    distinct message whose change_id already arrived at an earlier
+    (msg_ts, feed_partition, msg_offset).  The first position per change_id
+    is an aggregate that combines inside every task, and each message looks
+    up its own change's single row, so no change_id is joined row to row.
+    """
+    per_day = feed.groupBy("arrival_date").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("feed_partition", "msg_offset").alias("distinct_messages"),
+    )
+    ids = parsed_messages(feed).where(F.col("change_id").isNotNull()).select(
+        "arrival_date", "change_id", F.struct("msg_ts", "feed_partition", "msg_offset").alias("position")
+    )
+    first = ids.groupBy("change_id").agg(F.min("position").alias("first_position"))
+    resent = ids.join(first, "change_id").groupBy("arrival_date").agg(
+        F.count_if(F.col("position") != F.col("first_position")).alias("resent_changes")
+    )
+    return per_day.join(resent, "arrival_date", "left").select(
+        "arrival_date",
+        "messages",
+        (F.col("messages") - F.col("distinct_messages")).alias("redelivered_copies"),
+        F.coalesce("resent_changes", F.lit(0)).cast("long").alias("resent_changes"),
+    )
+
+
+def feed_redelivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Redelivered copies and re-sent changes per arrival day of the change feed."""
+    return redelivery_report(change_feed(spark, root))
+
+
+FEED_REDELIVERY_REPORT_SQL = f"""
+WITH d AS (SELECT arrival_date, count(*) AS messages,
+                  count(DISTINCT (feed_partition, msg_offset)) AS distinct_messages
+           FROM change_feed GROUP BY arrival_date),
+{DUCKDB_PARSED},
+r AS (SELECT arrival_date,
+             row_number() OVER (PARTITION BY change_id ORDER BY msg_ts, feed_partition, msg_offset) AS rn
+      FROM q WHERE change_id IS NOT NULL),
+s AS (SELECT arrival_date, count(*) FILTER (WHERE rn > 1) AS resent_changes FROM r GROUP BY arrival_date)
+SELECT d.arrival_date, d.messages, d.messages - d.distinct_messages AS redelivered_copies,
+       coalesce(s.resent_changes, 0) AS resent_changes
+FROM d LEFT JOIN s USING (arrival_date)
+"""
+
+
 def feed_late_events(spark: SparkSession, root: str) -> DataFrame:
     """Changes that reached the stream more than a day after they happened."""
     p = parsed_messages(change_feed(spark, root)).where(F.col("changed_at").isNotNull())

@@ -60,6 +60,7 @@ CASES = [
     (feed.feed_unique_changes, feed.FEED_UNIQUE_CHANGES_SQL),
     (feed.daily_change_counts, feed.DAILY_CHANGE_COUNTS_SQL),
     (feed.feed_late_events, feed.FEED_LATE_EVENTS_SQL),
+    (feed.feed_redelivery_report, feed.FEED_REDELIVERY_REPORT_SQL),
     (feed.feed_latest_state, feed.FEED_LATEST_STATE_SQL),
     (feed.feed_key_mismatch, feed.FEED_KEY_MISMATCH_SQL),
     (feed.feed_arrival_lag_stats, feed.FEED_ARRIVAL_LAG_STATS_SQL),

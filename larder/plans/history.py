@@ -9,7 +9,7 @@ re-running a day leaves them unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.durations import difficulty, total_minutes, with_minutes
@@ -206,6 +206,39 @@ FROM t GROUP BY ALL
 
 # --- snapshot of the current archive ---------------------------------------
 
+def day_over_day(report: DataFrame) -> DataFrame:
+    """Each day's average next to the previous dump day's average for the same difficulty.
+
+    The per-day report holds one row per (day, difficulty), so a window
+    partition holds at most one row per dump day, bounded by the calendar
+    rather than by the number of recipes.
+    """
+    w = Window.partitionBy("difficulty").orderBy("dump_date")
+    previous = F.lag("avg_total_cooking_time").over(w)
+    return report.select(
+        "dump_date", "difficulty", "avg_total_cooking_time",
+        F.lag("dump_date").over(w).alias("previous_day"),
+        previous.alias("previous_avg"),
+        (F.col("avg_total_cooking_time") - previous).alias("change"),
+    )
+
+
+def report_day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    """How each difficulty's beef average moved from one dump day's report to the next."""
+    return day_over_day(daily_difficulty_report(recipe_dump(spark, root)))
+
+
+REPORT_DAY_OVER_DAY_SQL = f"""
+WITH t AS (
+  SELECT dump_date, {duckdb_gated_minutes('cookTime')} + {duckdb_gated_minutes('prepTime')} AS total
+  FROM recipe_dump WHERE contains(ingredients, 'beef') OR contains(ingredients, 'Beef')),
+r AS (SELECT dump_date, {duckdb_difficulty('total')} AS difficulty, avg(total) AS a FROM t GROUP BY ALL)
+SELECT dump_date, difficulty, a AS avg_total_cooking_time, lag(dump_date) OVER w AS previous_day,
+       lag(a) OVER w AS previous_avg, a - lag(a) OVER w AS change
+FROM r WINDOW w AS (PARTITION BY difficulty ORDER BY dump_date)
+"""
+
+
 def day_summaries(dump: DataFrame) -> DataFrame:
     """Per (url, dump_date): the day's latest version and how many distinct lines it had."""
     rows = dump.where(F.col("url").isNotNull())

@@ -55,6 +55,7 @@ CASES = [
     (history.recipe_version_history, history.RECIPE_VERSION_HISTORY_SQL),
     (history.recipe_dump_diff, history.RECIPE_DUMP_DIFF_SQL),
     (history.difficulty_report_history, history.DIFFICULTY_REPORT_HISTORY_SQL),
+    (history.report_day_over_day, history.REPORT_DAY_OVER_DAY_SQL),
     (history.recipe_latest_snapshot, history.RECIPE_LATEST_SNAPSHOT_SQL),
     (feed.feed_payload_parse, feed.FEED_PAYLOAD_PARSE_SQL),
     (feed.feed_unique_changes, feed.FEED_UNIQUE_CHANGES_SQL),

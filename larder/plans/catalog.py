@@ -213,6 +213,36 @@ FROM c
 """
 
 
+def recipe_title_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Normalized titles carried by more than one url's current version: one recipe published twice.
+
+    Per title: how many urls carry it, the earliest day any of them was
+    first dumped and the day the latest of them first appeared.  Titles are
+    counted after the per-url reduction, so a heavily dumped recipe counts
+    once, and the per-title count combines inside every task.
+    """
+    cur = current_versions(recipe_dump(spark, root), ["name"], extra={"first_day": F.min("dump_date")})
+    titled = cur.select("url", F.lower(squeeze_blanks("name")).alias("clean_name"), "first_day").where(
+        F.col("clean_name").isNotNull() & (F.col("clean_name") != "")
+    )
+    return titled.groupBy("clean_name").agg(
+        F.count(F.lit(1)).alias("urls"),
+        F.min("first_day").alias("first_seen"),
+        F.max("first_day").alias("duplicate_seen"),
+    ).where(F.col("urls") > 1)
+
+
+RECIPE_TITLE_COLLISIONS_SQL = f"""
+WITH {DUCKDB_CURRENT},
+f AS (SELECT url, min(dump_date) AS first_day FROM recipe_dump WHERE url IS NOT NULL GROUP BY url),
+c AS (SELECT cv.url, lower(regexp_replace(regexp_replace(cv.name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS clean_name,
+             f.first_day
+      FROM current_version cv JOIN f USING (url))
+SELECT clean_name, count(*) AS urls, min(first_day) AS first_seen, max(first_day) AS duplicate_seen
+FROM c WHERE clean_name IS NOT NULL AND clean_name <> '' GROUP BY clean_name HAVING count(*) > 1
+"""
+
+
 def recipe_index(dump: DataFrame) -> DataFrame:
     cur = current_versions(dump, ["name"])
     return cur.select("url", squeeze_blanks("name").alias("title"), F.col("latest_dump_date").alias("last_dump_date"))

@@ -43,6 +43,7 @@ CASES = [
     (catalog.ingredient_frequency, catalog.INGREDIENT_FREQUENCY_SQL),
     (catalog.ingredient_arrays, catalog.INGREDIENT_ARRAYS_SQL),
     (catalog.recipe_slug_normalize, catalog.RECIPE_SLUG_NORMALIZE_SQL),
+    (catalog.recipe_title_collisions, catalog.RECIPE_TITLE_COLLISIONS_SQL),
     (catalog.recipe_index_export, catalog.RECIPE_INDEX_EXPORT_SQL),
     (catalog.distinct_recipe_versions, catalog.DISTINCT_RECIPE_VERSIONS_SQL),
     (catalog.recipe_card_projection, catalog.RECIPE_CARD_PROJECTION_SQL),

@@ -13,9 +13,11 @@ import numpy as np
 import pyarrow as pa
 
 # Distinct words a worker remembers; beyond that it starts afresh, which costs time only.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_500_000
 # A character encoded between words to tell their ids apart; a word that holds it is encoded alone.
 BREAK = "\x01"
+# A mark that follows a letter at a word's end is a token of its own.
+MARKS = ".,"
 
 
 def default_vocabulary() -> str:
@@ -36,7 +38,16 @@ class WordEncoder:
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: set[str]) -> None:
+        """Encode words, those that end in a mark by way of the word without it."""
+        marked = [w for w in words if w[-1:] in MARKS and w[-2:-1].isalpha()]
+        words = words.difference(marked)
+        words |= {w[:-1] for w in marked if w[:-1] not in self.known} | {m for m in MARKS if m not in self.known}
+        self.encode(words)
+        known = self.known
+        known.update({w: known[w[:-1]] + known[w[-1]] for w in marked})
+
+    def encode(self, words: set[str]) -> None:
         plain = [w for w in words if BREAK not in w]
         for k in range(0, len(plain), 1000):
             part = plain[k : k + 1000]
@@ -51,12 +62,14 @@ class WordEncoder:
         self.known.update((w, self.ids(w).tobytes()) for w in words if BREAK in w)
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
+        # The tokenizer takes lower case; for plain letters it is made here, so that fewer words are new.
+        texts = [t.lower() if t.isascii() and "<|" not in t else t for t in texts]
         split = [t.replace("\n", " ").split(" ") for t in texts]
         words = set().union(*split)
         new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known, new = {"": b""}, words - {""}
-        self.learn(list(new))
+        self.learn(new)
         known = self.known
         return [b"".join([known[w] for w in words]) for words in split]
 

@@ -21,7 +21,7 @@ def ids_of():
 
 
 def test_remembered_words_give_the_tokenizers_ids(ids_of):
-    texts = ["Don't  stop\nhere", "x\x01y \x01", "É é ΣΑΣ İ", "a b c\x1cd", "<|endoftext|> 12 #!?", "", "tab\there\r\n"]
+    texts = ["Don't  stop\nhere", "x\x01y \x01", "É é ΣΑΣ İ", "a b c\x1cd", "<|endoftext|> 12 #!?", "", "tab\there\r\n", "It's. (so), Yes.. no, 3. é, .", "<|ENDOFTEXT|> A"]
     got = [np.frombuffer(b, "<u4").tolist() for b in encoder(default_vocabulary()).encode_all(texts)]
     assert got == [ids_of(t) for t in texts]
 

@@ -30,7 +30,7 @@ from larder.llm.words import BASE, Texts, mix, slices
 PRIOR = 200.0
 ADDED = 0.1
 # Tokens in one group of words, and the share of all tokens from which a word is frequent.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_500_000
 FREQUENT = 1 / 4096
 # Hashes that stand for the end of a text, and for its start as a context.
 END = np.uint64(0x9D39247E33776D41)
@@ -142,10 +142,22 @@ def score_group(rows: pd.DataFrame, total: int, distinct: int, frequent: np.ndar
         value, known = trie.read(words[of], pair & np.uint64(0xFFFFFFFF))
     value = np.where(known, value, np.log10(PRIOR * chance[of])) - np.log10(seen[of] + PRIOR)
     add = lambda x: np.bincount(owner, x, minlength=int(lengths.sum()))
+    sums = np.column_stack([add(x) for x in (None, known[which], np.log10(chance)[rank], value[which])]).astype("<f8")
+    ends = np.cumsum(lengths)
+    parts = [sums[end - n : end].tobytes() for n, end in zip(lengths, ends)]
+    return pd.DataFrame({"slice": rows["slice"], "texts": rows["texts"], "ids": rows["ids"], "sums": parts})
+
+
+def add_groups(rows: pd.DataFrame) -> pd.DataFrame:
+    """Add up what the groups of words returned for one slice of texts."""
+    texts, place = np.unique(joined(rows["texts"], "<i4"), return_inverse=True)
+    sums = np.zeros((len(texts), 4))
+    np.add.at(sums, place, joined(rows["sums"], "<f8").reshape(-1, 4))
+    ids = np.empty(len(texts), object)
+    ids[place] = [i for part in rows["ids"] for i in part]
     return pd.DataFrame({
-        "slice": np.repeat(rows["slice"].to_numpy(), lengths), "text": joined(rows["texts"], "<i4"),
-        "doc_id": pd.array([i for ids in rows["ids"] for i in ids], "Int64"), "n_tokens": add(None).astype(np.int64),
-        "n_known": add(known[which]).astype(np.int64), "base_score": add(np.log10(chance)[rank]), "score": add(value[which])})
+        "doc_id": pd.array([None if pd.isna(i) else int(i) for i in ids], "Int64"), "n_tokens": sums[:, 0].astype(np.int64),
+        "n_known": sums[:, 1].astype(np.int64), "base_score": sums[:, 2], "score": sums[:, 3]})
 
 
 def language_scores(docs: DataFrame) -> DataFrame:
@@ -162,11 +174,9 @@ def language_scores(docs: DataFrame) -> DataFrame:
     frequent, often = np.array([w for w, _ in top], np.uint64), np.array([n for _, n in top], np.int64)
     dealt = deal(rows, 1 + total // GROUP_TOKENS, frequent)
     scored = dealt.groupBy("group").applyInPandas(
-        lambda group: score_group(group, total, distinct, frequent, often),
-        "slice long, text int, doc_id long, n_tokens long, n_known long, base_score double, score double")
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    return scored.groupBy("slice", "text").agg(F.first("doc_id").alias("doc_id"), *sums).select(
-        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+        lambda group: score_group(group, total, distinct, frequent, often), "slice long, texts binary, ids array<long>, sums binary")
+    scores = scored.groupBy("slice").applyInPandas(add_groups, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scores.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

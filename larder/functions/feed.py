@@ -28,13 +28,16 @@ def payload_variant(payload: Column | str) -> Column:
     """The payload as a VARIANT when it is one complete JSON object, else NULL.
 
     The parser stops after the first JSON value, so the text must also start
-    with '{' and end with '}' (blanks around are allowed) to reject trailing
-    garbage; arrays, scalars, 'null', '' and truncated text give NULL.
+    with '{', end with '}' (blanks around are allowed) and still parse inside an
+    array and inside an object: no text after the object passes both.  Arrays,
+    scalars, 'null', '', truncated text and objects that repeat a key give NULL.
     """
     p = _col(payload)
     v = F.try_parse_json(p)
     shaped = p.rlike(r"^\s*\{") & p.rlike(r"\}\s*\z")
-    return F.when(shaped & F.schema_of_variant(v).startswith("OBJECT"), v)
+    alone = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))).isNotNull()
+    alone &= F.try_parse_json(F.concat(F.lit('{"v":'), p, F.lit("}"))).isNotNull()
+    return F.when(shaped & F.schema_of_variant(v).startswith("OBJECT") & alone, v)
 
 
 # One complete JSON scalar: null, a boolean, a number or a string.
@@ -42,11 +45,11 @@ _JSON_SCALAR = r'^(null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)
 
 
 def dead_letter_reason(payload: Column | str) -> Column:
-    """Why a payload is not a change object: 'empty', 'not_object' or 'not_json'.
+    """Why a payload is not a change object: 'empty', 'not_object', 'not_json' or 'incomplete'.
 
     'not_object' is complete JSON whose top-level value is a scalar, null or
     an array; 'not_json' is anything else, such as truncated text or a value
-    followed by more text.
+    followed by more text.  'incomplete' is an object, of which some field is missing.
     """
     p = _col(payload)
     t = F.regexp_replace(p, r"^\s+|\s+\z", "")
@@ -58,6 +61,7 @@ def dead_letter_reason(payload: Column | str) -> Column:
     )
     return (
         F.when(p.isNull() | (t == ""), F.lit("empty"))
+        .when(payload_variant(p).isNotNull(), F.lit("incomplete"))
         .when(kind.isNotNull() & whole & ~kind.startswith("OBJECT"), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
@@ -75,6 +79,16 @@ def parse_changed_at(text: Column | str) -> Column:
     return F.when(t.rlike(CHANGED_AT_SHAPE), F.try_to_timestamp(t, F.lit(CHANGED_AT_FORMAT)))
 
 
+# Any ISO-8601 date and time with a zone.
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+
+
+def parse_instant(text: Column | str) -> Column:
+    """TIMESTAMP for ISO-8601 text of any precision and zone, else NULL."""
+    t = _col(text)
+    return F.when(t.rlike(ISO_INSTANT), F.try_to_timestamp(t))
+
+
 def normalized_op(op: Column | str) -> Column:
     """Operation lower-cased with blanks trimmed."""
     return F.lower(F.trim(_col(op)))

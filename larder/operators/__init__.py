@@ -3,18 +3,11 @@
 from larder.operators.latest import current_versions, distinct_lines, latest_per_key
 from larder.operators.quantiles import exact_percentiles
 from larder.operators.sequence import sequence_steps
-from larder.operators.transforms import aggregate, chain, derive, keep, keep_keywords, project
 
 __all__ = [
-    "aggregate",
-    "chain",
     "current_versions",
-    "derive",
     "distinct_lines",
     "exact_percentiles",
-    "keep",
-    "keep_keywords",
     "latest_per_key",
-    "project",
     "sequence_steps",
 ]

@@ -1,45 +1,28 @@
 """Top-k per group, ties included, without sending a whole group to one task.
 
-``rank() OVER (PARTITION BY group ...)`` gathers each group into one task;
-with three difficulty levels that is a third of all recipes per task.  Here
-each group is first split into salted sub-groups by a hash of a unique
-column.  A row's rank inside its sub-group is never larger than its rank in
-the whole group, so the rows with rank <= k in the group are all among the
-rows with rank <= k in their sub-group.  Only those survivors — at most
-``buckets`` × (k + ties) per group — are ranked again per group.
+Rows are counted per distinct value first, and only the ``k`` best values of a
+group can hold a row of rank ``k`` or better.  These few values are ranked by
+the counts of the better ones and joined back, so neither a large group nor a
+value that most rows share is ever gathered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_with_ties(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
-    k: int,
-    unique: str,
-    buckets: int | None = None,
-    rank_column: str = "rank",
-) -> DataFrame:
-    """Rows whose ``rank()`` within their group is at most ``k``, with that rank.
-
-    ``order`` gives the ranking (use ``.desc()`` for largest first); rows
-    equal on it share a rank.  ``unique`` names a column that identifies a
-    row, used to spread a group over ``buckets`` sub-groups.
-    """
+def top_k_with_ties(df: DataFrame, group: Sequence[str], value: str, k: int, rank_column: str = "rank") -> DataFrame:
+    """Rows whose ``rank()`` within their group, largest ``value`` first, is at most ``k``, with that rank."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    group = list(group)
-    spark = df.sparkSession
-    buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    salted = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(unique)), F.lit(buckets)))
-    local = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    survivors = salted.withColumn("_local_rank", F.rank().over(local)).where(F.col("_local_rank") <= k)
-    overall = Window.partitionBy(*group).orderBy(*order)
-    ranked = survivors.withColumn(rank_column, F.rank().over(overall)).where(F.col(rank_column) <= k)
-    return ranked.drop("_bucket", "_local_rank")
+    best = Window.partitionBy(*group).orderBy(F.col(value).desc())
+    counts = df.groupBy(*group, value).agg(F.count("*").alias("_rows"))
+    top = counts.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= k)
+    better = F.sum("_rows").over(best.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = top.withColumn(rank_column, (F.coalesce(better, F.lit(0)) + 1).cast("int")).where(F.col(rank_column) <= k)
+    renamed = ranked.select(*[F.col(c).alias(f"_{c}") for c in [*group, value]], rank_column)
+    same = [df[c].eqNullSafe(renamed[f"_{c}"]) for c in [*group, value]]
+    return df.join(renamed, same).drop(*[f"_{c}" for c in [*group, value]])

@@ -107,7 +107,7 @@ def top_recipes_per_difficulty(spark: SparkSession, root: str, k: int = 5) -> Da
     """The k longest current recipes per difficulty level; ties share a rank and all are kept."""
     totals = current_totals(recipe_dump(spark, root)).where(F.col("total_minutes").isNotNull())
     labelled = totals.withColumn("difficulty", difficulty("total_minutes"))
-    top = top_k_with_ties(labelled, ["difficulty"], [F.col("total_minutes").desc()], k, unique="url")
+    top = top_k_with_ties(labelled, ["difficulty"], "total_minutes", k)
     return top.select("difficulty", F.col("rank").cast("int").alias("rank"), "url", "total_minutes")
 
 

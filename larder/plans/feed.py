@@ -74,9 +74,14 @@ SELECT feed_partition, msg_offset, malformed, change_id, op, changed_at, url, na
 """
 
 
-def unique_changes(feed: DataFrame) -> DataFrame:
-    """One row per change_id: where it was first seen, how many copies exist, its first op."""
+def unique_changes(feed: DataFrame, with_op: bool = False) -> DataFrame:
+    """One row per change_id: where it was first seen, how many copies exist, its first op.
+
+    ``with_op`` looks only at messages that have an op.
+    """
     rows = parsed_messages(feed, distinct=False).where(F.col("change_id").isNotNull())
+    if with_op:
+        rows = rows.where(F.col("op").isNotNull())
     first = F.min(F.struct("msg_ts", "feed_partition", "msg_offset", "op", "arrival_date"))
     return rows.groupBy("change_id").agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
 
@@ -107,7 +112,7 @@ FROM r WHERE rn = 1
 
 def daily_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct changes per arrival day of their first delivery and operation."""
-    u = unique_changes(change_feed(spark, root)).where(F.col("_first.op").isNotNull())
+    u = unique_changes(change_feed(spark, root), with_op=True)
     return u.groupBy(F.col("_first.arrival_date").alias("arrival_date"), op_class("_first.op").alias("op")).agg(
         F.count(F.lit(1)).alias("changes")
     )

@@ -28,7 +28,7 @@ from larder.functions.durations import difficulty, minutes_text, text_minutes, t
 from larder.functions.text import contains_any, strict_date
 from larder.plans.sqltext import duckdb_difficulty, duckdb_gated_minutes, duckdb_strict_date
 from larder.session import build_session, work_dir
-from larder.sources.files import read_table, spread_small_scan, write_table
+from larder.sources.files import has_files, read_table, write_table
 from larder.sources.tables import PREPROCESSED_SCHEMA, RECIPE_SCHEMA, recipe_dump, table_path
 
 # Ingredient spellings the standard report looks for (case-sensitive substrings).
@@ -96,16 +96,23 @@ def difficulty_report_from_dump(
 
 
 def preprocess_job(spark: SparkSession, input_path: str, output_path: str, input_format: str = "json", options=None) -> None:
-    """Read dump lines with the declared nine-field schema and save the preprocessed Parquet."""
-    raw = spread_small_scan(read_table(spark, input_path, input_format, schema=RECIPE_SCHEMA, options=options))
-    write_table(preprocess(raw), output_path, format="parquet", mode="overwrite")
+    """Read dump lines with the declared nine-field schema and save the preprocessed Parquet.
+
+    Files are found at any depth, as the archive keeps them in YYYY/MM/DD
+    folders.  An input without files fails and leaves earlier output as it is.
+    """
+    options = {"recursiveFileLookup": "true", **(options or {})}
+    raw = read_table(spark, input_path, input_format, schema=RECIPE_SCHEMA, options=options)
+    if not has_files(raw):
+        raise FileNotFoundError(f"no files below {input_path}")
+    write_table(preprocess(raw), output_path, format="parquet", mode="overwrite", source=input_path)
 
 
 def report_job(spark: SparkSession, input_path: str, output_path: str, keywords: Iterable[str] = BEEF_KEYWORDS) -> None:
     """Read preprocessed Parquet and save the report as CSV with a header line."""
     pre = read_table(spark, input_path, "parquet", schema=PREPROCESSED_SCHEMA)
     write_table(difficulty_report(pre, keywords), output_path, format="csv", mode="overwrite",
-                options={"header": "true"})
+                options={"header": "true"}, source=input_path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -44,54 +44,26 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(jpath).toString()
 
 
+def lies_under(path: str, folder: str) -> bool:
+    """TRUE when the qualified ``path`` is ``folder`` or below it, by their text."""
+    # The same local file is written file:/x or file:///x.
+    path, folder = (p.replace("file:///", "file:/", 1).rstrip("/") + "/" for p in (path, folder))
+    return path.startswith(folder)
+
+
 def reads_from(df: DataFrame, path: str) -> bool:
     """TRUE when any input file of ``df`` lies under ``path``.
 
     Based on ``DataFrame.inputFiles()``, which is best-effort: inputs hidden
     behind a cached or checkpointed plan are not listed.
     """
-    spark = df.sparkSession
-    target = qualified_path(spark, path).rstrip("/") + "/"
-    for f in df.inputFiles():
-        if qualified_path(spark, f).startswith(target):
-            return True
-    return False
-
-
-# Below this many input bytes per core, spreading costs more than it saves.
-SPREAD_MIN_BYTES_PER_CORE = 512 * 1024
+    target = qualified_path(df.sparkSession, path)
+    return any(lies_under(f, target) for f in df.inputFiles())
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` in bytes (file sizes for a plain scan); None if unknown."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def spread_small_scan(df: DataFrame, key: Iterable[str] = ()) -> DataFrame:
-    """Hash-partition a scan over all cores when it yields fewer partitions than there are cores.
-
-    A large dataset splits into many more partitions than the cluster has
-    cores and is returned unchanged, and so is an input too small to be
-    worth a shuffle.  In between, a file written as a single row group is
-    read by one task however it is split, which leaves every other core idle
-    during per-row work such as regexes and JSON parsing; its rows are dealt
-    out first.  Partitioning on ``key`` (the table's line key) keeps the
-    copies of one line together, so a later de-duplication on that key needs
-    no second shuffle.  ``key`` must not be dominated by one value.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = estimated_bytes(df)
-    if size is not None and size < cores * SPREAD_MIN_BYTES_PER_CORE:
-        return df
-    # Without a key every column is hashed: unlike round-robin, that needs no
-    # sort to place rows the same way again when a task is retried.
-    key = list(key) or df.columns
-    return df.repartition(cores, *[F.col(k) for k in key])
+def has_files(df: DataFrame) -> bool:
+    """FALSE when a file scan found nothing to read; looks at the planned splits, not at each file."""
+    return df._jdf.queryExecution().toRdd().getNumPartitions() > 0
 
 
 def write_table(
@@ -103,12 +75,14 @@ def write_table(
     options: Mapping[str, str] | None = None,
     partition_by: Iterable[str] | None = None,
     replace_partitions_only: bool = False,
+    source: str | None = None,
 ) -> None:
     """Save ``df`` to ``path``.
 
     ``columns`` are SQL select expressions applied first.  Overwriting a
     folder the DataFrame itself reads from would empty it before the read
-    finishes, so that is refused.  ``replace_partitions_only`` overwrites just
+    finishes, so that is refused.  A job that knows its one input folder gives
+    it as ``source``, which spares listing all input files.  ``replace_partitions_only`` overwrites just
     the partitions present in ``df`` and keeps all others.
     """
     mode = mode.lower()
@@ -116,7 +90,10 @@ def write_table(
         raise ValueError(f"unknown save mode {mode!r}; use one of {SAVE_MODES}")
     if columns is not None:
         df = df.selectExpr(*columns)
-    if mode == "overwrite" and reads_from(df, path):
+    spark = df.sparkSession
+    if mode == "overwrite" and (
+        lies_under(qualified_path(spark, source), qualified_path(spark, path)) if source else reads_from(df, path)
+    ):
         raise ValueError(f"refusing to overwrite {path}: the DataFrame reads from it")
     writer = df.write.format(format).mode(mode)
     if options:
@@ -170,7 +147,7 @@ def read_nested_tree(
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    if not df.inputFiles():
+    if not has_files(df):
         raise FileNotFoundError(f"no files below {root}")
     day = F.regexp_extract(F.input_file_name(), r"/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$", 0)
     folder_date = F.try_to_date(

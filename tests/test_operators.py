@@ -56,7 +56,7 @@ def test_top_k_with_ties_matches_rank(spark):
     rng = random.Random(3)
     rows = [(rng.choice("xyz"), f"u{i}", float(rng.randrange(30))) for i in range(600)]
     df = spark.createDataFrame(rows, "g STRING, u STRING, t DOUBLE")
-    got = sorted((r.g, r.u, r.rank) for r in top_k_with_ties(df, ["g"], [F.col("t").desc()], 5, "u", 7).collect())
+    got = sorted((r.g, r.u, r.rank) for r in top_k_with_ties(df, ["g"], "t", 5).collect())
     w = Window.partitionBy("g").orderBy(F.col("t").desc())
     want = sorted((r.g, r.u, r.r) for r in df.select("g", "u", F.rank().over(w).alias("r")).where("r <= 5").collect())
     assert got == want

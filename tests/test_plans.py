@@ -5,7 +5,6 @@ from __future__ import annotations
 from larder.operators.latest import current_versions
 from larder.plans import recipes
 from larder.plans.io_jobs import ingest_days, report_for_days
-from larder.sources.files import spread_small_scan
 from larder.sources.tables import recipe_dump
 
 
@@ -14,34 +13,12 @@ def physical(df) -> str:
 
 
 def test_preprocess_is_one_stage_without_python(spark, sf001):
-    raw = spark.read.parquet(f"{sf001}/recipe_dump.parquet")
+    raw = recipe_dump(spark, sf001)
     plan = physical(recipes.preprocess(raw))
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Exchange" not in plan
 
 
-def test_narrow_scan_is_spread_on_its_line_key(spark, data_dir):
-    raw = spark.read.parquet(f"{data_dir}/sf0.1/recipe_dump.parquet")
-    assert raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    spread = spread_small_scan(raw, ["file_id", "line_no"])
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert "hashpartitioning(file_id#" in physical(spread)
-    # De-duplicating on the same key reuses that partitioning: one shuffle in all.
-    assert physical(spread.dropDuplicates(["file_id", "line_no"])).count("Exchange") == 1
-
-
-def test_tiny_scan_is_left_alone(spark, data_dir):
-    raw = spark.read.parquet(f"{data_dir}/sf0.001/recipe_dump.parquet")
-    assert spread_small_scan(raw, ["file_id", "line_no"]) is raw
-
-
-def test_wide_scan_is_left_alone(spark, sf001):
-    raw = spark.read.parquet(f"{sf001}/recipe_dump.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    wide = raw.repartition(cores * 2)
-    assert spread_small_scan(wide, ["file_id", "line_no"]) is wide
-
-
 def test_report_scans_three_columns_and_shuffles_once(spark, sf001, tmp_path):
     pre = str(tmp_path / "pre")
     recipes.preprocess_job(spark, f"{sf001}/recipe_dump.parquet", pre, "parquet")

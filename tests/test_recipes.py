@@ -102,3 +102,20 @@ def test_keyword_report_with_ignore_case(spark):
            for r in recipes.difficulty_report_from_dump(df, ["beef"], ignore_case=True, with_counts=True).collect()}
     assert got["easy"] == (pytest.approx(18.0), 3)
     assert math.isclose(got["hard"][0], 127.0)
+
+
+def test_preprocess_reads_dated_folders_and_refuses_an_empty_tree(spark, tmp_path):
+    import gzip
+
+    day = tmp_path / "input" / "2019" / "11" / "29"
+    day.mkdir(parents=True)
+    out = str(tmp_path / "out")
+    # Recipe lines made up for the test.
+    (day / "recipes-1.json").write_text('{"name": "a", "cookTime": "PT5M"}\n{"name": "b"}\n')
+    with gzip.open(day / "recipes-2.json.gz", "wt") as f:
+        f.write('{"name": "c"}\n')
+    recipes.preprocess_job(spark, str(tmp_path / "input"), out)
+    (tmp_path / "empty" / "2019").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        recipes.preprocess_job(spark, str(tmp_path / "empty"), out)
+    assert sorted(r.name for r in spark.read.parquet(out).collect()) == ["a", "b", "c"]

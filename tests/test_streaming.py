@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
+from datetime import date, datetime
+
+import pytest
 from compare import diff, duckdb_connection
 from pyspark.sql import functions as F
 
 from larder.plans import feed
 from larder.sources.files import write_table
-from larder.sources.tables import change_feed
-from larder.functions.feed import dead_letter_reason
+from larder.sources.tables import FEED_SCHEMA, change_feed
+from larder.functions.feed import dead_letter_reason, parse_payload
 from larder.streaming import feed_stream as fs
 
 
@@ -55,3 +59,43 @@ def test_dead_letter_reasons(spark):
     df = spark.createDataFrame(cases, "payload STRING, want STRING")
     got = df.select("want", dead_letter_reason("payload").alias("got")).collect()
     assert [r.got for r in got] == [r.want for r in got]
+
+
+# Messages made up for the test.
+def made_up(offset: int, payload: str, day: int = 1) -> tuple:
+    return 0, offset, datetime(2020, 1, day, 10), date(2020, 1, day), "k", payload
+
+
+def change(number: int, **fields) -> str:
+    whole = {"change_id": f"c{number}", "op": "update", "changed_at": "2020-01-01T09:00:00Z", "recipe": {"url": "u"}}
+    return json.dumps({k: v for k, v in (whole | fields).items() if v is not None})
+
+
+@pytest.mark.parametrize("batches", [
+    [[made_up(1, change(1))], [made_up(2, change(2))], [made_up(2, change(2)), made_up(3, change(3))]],
+    [[made_up(1, "broken")], [made_up(2, change(2)), made_up(1, "broken")]],
+    [[made_up(1, change(1, op=None)), made_up(2, change(2))], [made_up(1, change(1, op=None)), made_up(3, "{} {}")]],
+])
+def test_every_message_lands_in_one_table(spark, tmp_path, batches):
+    landing, paths = str(tmp_path / "landing"), fs.FeedStreamPaths.under(str(tmp_path / "out"))
+    for batch in batches:
+        write_table(spark.createDataFrame(batch, FEED_SCHEMA), landing, "parquet", "append", partition_by=["arrival_date"])
+        fs.run_feed_stream(spark, landing, paths)
+    good = fs.ingested_changes(spark, paths).collect()
+    bad = fs.dead_letters(spark, paths).collect()
+    assert sorted(r.msg_offset for r in [*good, *bad]) == sorted({m[1] for b in batches for m in b})
+    assert all(r.changed_at == datetime(2020, 1, 1, 9) for r in good)
+    assert {r.reason for r in bad} <= {"not_json", "incomplete"}
+
+
+def test_text_after_the_object_is_malformed(spark):
+    cases = [('{"a":1}', False), (' {"a":{}}\n', False), ('{"a":1}}', True), ('{"a":1} {"b":2}', True), ('{"a":1} junk}', True),
+             ('{"a":1},{"b":2}', True), ('{"a":1}],[{}', True), ('{"a":1},"b":{}', True), ('{"a":1,"a":2}', True)]
+    rows = parse_payload(spark.createDataFrame(cases, "payload STRING, want BOOLEAN")).collect()
+    assert [r.malformed for r in rows] == [r.want for r in rows]
+
+
+def test_change_whose_first_copy_lacks_op_is_counted(spark, tmp_path):
+    feed_rows = [made_up(1, change(1, op=None)), made_up(2, change(1), 2)]
+    spark.createDataFrame(feed_rows, FEED_SCHEMA).write.parquet(str(tmp_path / "change_feed.parquet"))
+    assert [tuple(r) for r in feed.daily_change_counts(spark, str(tmp_path)).collect()] == [(date(2020, 1, 2), "update", 1)]

@@ -21,6 +21,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def sent_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """A narrow, saved table marked for broadcast if it has at most ``rows`` rows; a larger one is joined by shuffling."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def fresh_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

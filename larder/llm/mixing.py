@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.frames import corpus_table, fresh_name, ranked, saved
+from larder.llm.frames import corpus_table, fresh_name, ranked, saved, sent_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Above this many words the rest of a budget is first filled greedily, so that the table of sums stays small.
@@ -52,8 +52,10 @@ def fill_exactly(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.nda
     ``s`` words.  Counts are split into powers of two, so each length costs a
     few shifts.  It ends as soon as the budget itself can be reached.
     """
-    taken = np.zeros(len(lengths), np.int64)
-    order = np.argsort(-lengths)
+    taken = [0] * len(lengths)
+    order = np.argsort(-lengths).tolist()
+    # Plain integers, as the sums below have far more than 64 bits.
+    lengths, counts = lengths.tolist(), counts.tolist()
     for k in order:
         if budget <= TABLE_WORDS:
             break
@@ -61,18 +63,18 @@ def fill_exactly(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.nda
         budget -= taken[k] * lengths[k]
     sums, steps, keep = 1, [], (1 << (budget + 1)) - 1
     for k in order:
-        free, size = int(min(counts[k] - taken[k], budget // lengths[k])), 1
+        free, size = min(counts[k] - taken[k], budget // lengths[k]), 1
         while free > 0 and not sums >> budget & 1:
             n = min(size, free)
             steps.append((k, n, sums))
-            sums |= sums << (n * int(lengths[k])) & keep
+            sums |= sums << (n * lengths[k]) & keep
             free, size = free - n, 2 * size
     reached = sums.bit_length() - 1
     for k, n, before in reversed(steps):
         if not before >> reached & 1:
             taken[k] += n
-            reached -= n * int(lengths[k])
-    return taken
+            reached -= n * lengths[k]
+    return np.array(taken, np.int64)
 
 
 def choose_counts(lengths: pd.DataFrame) -> pd.DataFrame:
@@ -124,7 +126,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
         F.col("source").alias("_source"), F.col("size").alias("_size"), "passes", F.when(F.col("some"), F.col("bar")).alias("bar")))
     sized = docs.withColumn(name, size)
     times = F.col("passes") + F.when(draw <= F.col("bar"), 1).otherwise(0)
-    taken = sized.join(bars, sized["source"].eqNullSafe(bars["_source"]) & (sized[name] == bars["_size"])).select(
+    taken = sized.join(sent_if_small(bars), sized["source"].eqNullSafe(bars["_source"]) & (sized[name] == bars["_size"])).select(
         *[docs[c] for c in docs.columns], F.struct(F.col(name).alias("size"), times.alias("times")).alias(name))
     return taken, sources
 

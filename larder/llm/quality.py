@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.frames import corpus_table, fresh_name, saved
+from larder.llm.frames import corpus_table, fresh_name, saved, sent_if_small
 from larder.llm.words import Texts, slices
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -106,8 +106,8 @@ def judged(docs: DataFrame, measures: str, verdict: str, limit: float = 0.5, hos
     for rule in failures:
         a, b = beta_prior(counts, rule)
         bad = bad | ((F.col(rule) + a) / (F.col("docs") + a + b) > limit)
-    # Only hosts to drop are joined, usually few; Spark broadcasts them only if they are small.
-    dropped = counts.where(bad).select(F.col("host").alias(verdict))
+    # Only hosts to drop are joined, usually few.
+    dropped = sent_if_small(counts.where(bad).select(F.col("host").alias(verdict)))
     return (
         measured.join(dropped, measured[host] == dropped[verdict], "left")
         .withColumn(verdict, ~base_rule(m) & F.col(verdict).isNull())

@@ -106,3 +106,10 @@ def test_mix_meets_every_budget(spark, odd_docs, no_docs):
     assert mixing.mixed_documents(odd_docs).columns == odd_docs.columns
     assert mixing.mix(odd_docs)[0].count() == odd_docs.count()
     assert mixing.mixed_documents(no_docs).count() == 0
+
+
+def test_large_budgets_are_filled_to_the_word():
+    lengths, counts = np.arange(1, 3000), np.full(2999, 40)
+    for budget in (0, 1, 99_999, 7_654_321):
+        taken = mixing.fill_exactly(lengths, counts, budget)
+        assert (taken <= counts).all() and taken @ lengths == budget

@@ -136,10 +136,9 @@ def score_group(rows: pd.DataFrame, total: int, distinct: int, frequent: np.ndar
     pointers = np.searchsorted(of[learned], np.append(kept, len(words))).astype(np.uint64)
     logs = np.log10(pairs[learned] + PRIOR * chance[of[learned]])
     image = write_trie(words[kept], np.log10(PRIOR * chance[kept]), pointers, pair[learned] & np.uint64(0xFFFFFFFF), logs)
-    with mmap.mmap(-1, len(image)) as levels:
-        levels.write(image)
-        trie = Trie(bytes(levels[:]))
-        value, known = trie.read(words[of], pair & np.uint64(0xFFFFFFFF))
+    levels = mmap.mmap(-1, len(image))  # released with the trie that reads it
+    levels.write(image)
+    value, known = Trie(levels).read(words[of], pair & np.uint64(0xFFFFFFFF))
     value = np.where(known, value, np.log10(PRIOR * chance[of])) - np.log10(seen[of] + PRIOR)
     add = lambda x: np.bincount(owner, x, minlength=int(lengths.sum()))
     sums = np.column_stack([add(x) for x in (None, known[which], np.log10(chance)[rank], value[which])]).astype("<f8")

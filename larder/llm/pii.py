@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,11 +103,10 @@ def in_order(spans: list[Span]) -> list[Span]:
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Spans that their own rule settles, and all spans; scored ones give way where they overlap."""
     base = in_order(base_spans(text))
-    taken, every = base, list(base)
-    for span in scored_spans(text):
-        if not any(a < span[1] and span[0] < b for a, b, _ in taken):
-            every.append(span)
-    return base, in_order(every)
+    starts = [a for a, _, _ in base]
+    reach = [0, *accumulate((b for _, b, _ in base), max)]  # how far the first spans reach
+    free = [s for s in scored_spans(text) if reach[bisect_left(starts, s[1])] <= s[0]]
+    return base, in_order(base + free)
 
 
 def written(spans: list[Span]) -> str:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from larder.llm.frames import corpus_table, ranked, saved
 
 ROW_BYTES = 16
+# A text that makes up more than this share of all rows is common; so there are under a thousand of them.
+COMMON = 1 / 1000
 
 
 def open_shards(spark: SparkSession, settled: DataFrame | None, shards: int, room: float) -> DataFrame:
@@ -66,6 +68,26 @@ def propagate(votes: DataFrame, shards: int, room: float, rounds: int = 4) -> Da
     return settled.unionByName(rest)
 
 
+def with_copies(rows: DataFrame, total: int) -> DataFrame:
+    """``rows`` with ``copies``: how often the text occurs, null for a text that occurs once.
+
+    The counts of common texts go to every task, and their rows are dealt out by
+    id where the others meet their counts, so no task gets all copies of a text.
+    """
+    groups = saved(rows.groupBy("same").agg(F.count("*").alias("copies")).where("copies > 1"))
+    common = F.col("copies") > COMMON * total
+    often = groups.where(common).withColumnRenamed("copies", "often")
+    others = groups.where(~common).withColumnRenamed("same", "key")
+    key = F.when(F.col("often").isNull(), F.col("same")).otherwise(F.xxhash64("doc_id"))
+    return (
+        rows.join(F.broadcast(often), "same", "left")
+        .withColumn("key", key)
+        .join(others, "key", "left")
+        .withColumn("copies", F.coalesce("often", "copies"))
+        .drop("key", "often")
+    )
+
+
 def even_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, size, text_crc32, shard and slot (its place in the shard, from 0).
 
@@ -82,11 +104,10 @@ def even_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_co
     ))
     total = rows.count()
     room = max(total / shards, 1.0)
-    groups = rows.groupBy("same").agg(F.count("*").alias("copies")).where("copies > 1")
     start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
     pieces = F.ceil(F.col("copies") / F.lit(room))
     unit = F.xxhash64("same", F.pmod(F.xxhash64("doc_id", F.lit(1)), pieces))
-    placed = rows.join(groups, "same", "left").select(
+    placed = with_copies(rows, total).select(
         "doc_id", "size", "text_crc32", start.alias("start"), F.when(F.col("copies") > 1, unit).alias("unit"))
     votes = placed.where("unit IS NOT NULL").groupBy("unit", F.col("start").alias("shard")).count()
     members = votes.groupBy("unit").agg(F.sum("count").alias("members"))
@@ -100,7 +121,9 @@ def even_shards(docs: DataFrame, shards: int, id_column: str = "doc_id", text_co
     fill = reduce(lambda above, k: F.when(draw < bounds[k], k).otherwise(above), reversed(range(shards - 1)), F.lit(shards - 1))
     # Linked documents lie in the middle of each shard's run, so that shifts at the borders split no group.
     side = F.when(F.col("unit").isNotNull(), 1).otherwise(2 * F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(2)))
-    lined = placed.join(homes.select("unit", F.col("shard").alias("home")), "unit", "left").select(
+    # Documents without a group are dealt out by id, as equal keys, null ones too, would meet in one task.
+    found = homes.select(F.col("unit").alias("key"), F.col("shard").alias("home"))
+    lined = placed.withColumn("key", F.coalesce("unit", F.xxhash64("doc_id"))).join(found, "key", "left").select(
         "doc_id", "size", "text_crc32", "unit", F.coalesce("home", fill).alias("home"), side.alias("side"))
     order = [F.col(c) for c in ("home", "side", "unit", "doc_id")]
     low, more = divmod(total, shards)

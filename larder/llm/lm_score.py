@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.frames import corpus_table, saved
 from larder.llm.ngram_trie import Trie, write_trie
-from larder.llm.words import BASE, Texts, mix, slices
+from larder.llm.words import BASE, SLICE_TEXTS, Texts, mix, slices
 
 PRIOR = 200.0
 ADDED = 0.1
@@ -35,6 +35,8 @@ FREQUENT = 1 / 4096
 # Hashes that stand for the end of a text, and for its start as a context.
 END = np.uint64(0x9D39247E33776D41)
 START = np.uint64(0x2AF7398005AAA5C7)
+# What a group of words adds to a text of a slice.  Single precision is finer than the trie's own steps.
+SUMS = np.dtype([("text", "<u2"), ("known", "<u4"), ("base", "<f8"), ("score", "<f4")])
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -77,7 +79,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def deal(docs: DataFrame, groups: int, frequent: np.ndarray) -> DataFrame:
-    """Tokens of (doc_id, trains, text) by group of words: a row per group and slice of texts."""
+    """Tokens of (doc_id, trains, text) by group of words: a row per group and slice of texts.
+
+    What belongs to the texts themselves, their ids and numbers of tokens, goes with one row of the slice only.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slice_id = TaskContext.get().partitionId() << 32
@@ -86,32 +91,32 @@ def deal(docs: DataFrame, groups: int, frequent: np.ndarray) -> DataFrame:
             for part in slices(batch.column(2)):
                 ids, trains = (batch.column(k).slice(start, len(part)).to_pylist() for k in (0, 1))
                 start += len(part)
-                word, before, doc, _ = tokens(part)
+                word, before, doc, n = tokens(part)
+                owner = (doc + SLICE_TEXTS * np.array(trains, np.int64)[doc]).astype("<u2")
                 place = np.minimum(np.searchsorted(frequent, word), max(len(frequent) - 1, 0))
                 often = frequent[place] == word if len(frequent) else np.zeros(len(word), bool)
                 group = (mix(word + np.where(often, before * BASE, np.uint64(0)) + BASE) % np.uint64(groups)).astype(np.int64)
                 order = np.lexsort((word, group))
-                word, before, doc, group = word[order], before[order], doc[order], group[order]
+                word, before, owner, group = word[order], before[order], owner[order], group[order]
                 edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
                 rows = []
                 for a, b in zip(edges, edges[1:]):
                     runs = np.flatnonzero(np.diff(word[a:b], prepend=~word[a]))
-                    inside, local = np.unique(doc[a:b], return_inverse=True)
                     rows.append({
-                        "group": int(group[a]), "slice": slice_id, "texts": inside.astype("<i4").tobytes(),
-                        "ids": [ids[k] for k in inside], "trains": bytes(trains[k] for k in inside),
+                        "group": int(group[a]), "slice": slice_id,
                         "words": word[a:b][runs].tobytes(), "times": np.diff(runs, append=b - a).astype("<u4").tobytes(),
-                        "contexts": (before[a:b] >> np.uint64(32)).astype("<u4").tobytes(), "owners": local.astype("<u2").tobytes()})
+                        "contexts": (before[a:b] >> np.uint64(32)).astype("<u4").tobytes(), "owners": owner[a:b].tobytes()})
+                rows[0] |= {"ids": ids, "tokens": np.bincount(doc, minlength=n).astype("<i8").tobytes()}
                 slice_id += 1
                 yield pa.RecordBatch.from_pylist(rows, layout)
 
-    binary = ("texts", "trains", "words", "times", "contexts", "owners")
-    layout = pa.schema([("group", pa.int32()), ("slice", pa.int64()), ("ids", pa.list_(pa.int64())), *((c, pa.binary()) for c in binary)])
-    schema = "group int, slice long, ids array<long>, " + ", ".join(f"{c} binary" for c in binary)
+    binary = ("tokens", "words", "times", "contexts", "owners")
+    layout = pa.schema([("group", pa.int32()), ("slice", pa.int64()), ("ids", pa.list_(pa.string())), *((c, pa.binary()) for c in binary)])
+    schema = "group int, slice long, ids array<string>, " + ", ".join(f"{c} binary" for c in binary)
     return docs.mapInArrow(run, schema)
 
 
-def joined(column: pd.Series, kind: str) -> np.ndarray:
+def joined(column: pd.Series, kind: str | np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
@@ -119,9 +124,9 @@ def score_group(rows: pd.DataFrame, total: int, distinct: int, frequent: np.ndar
     """Learn the trie of one group of words from its training texts and score all its tokens."""
     word = np.repeat(joined(rows["words"], "<u8"), joined(rows["times"], "<u4"))
     context, owner = joined(rows["contexts"], "<u4").astype(np.uint64), joined(rows["owners"], "<u2").astype(np.int64)
-    lengths = rows["ids"].map(len).to_numpy()
-    owner = owner + np.repeat(np.cumsum(lengths) - lengths, rows["owners"].map(len).to_numpy() // 2)
-    trains = joined(rows["trains"], "u1").astype(bool)[owner]
+    trains = owner >= SLICE_TEXTS
+    row = np.repeat(np.arange(len(rows)), rows["owners"].map(len).to_numpy() // 2)
+    texts, owner = np.unique(row * SLICE_TEXTS + owner % SLICE_TEXTS, return_inverse=True)
     words, rank = np.unique(word, return_inverse=True)
     pair, which = np.unique(rank.astype(np.uint64) << np.uint64(32) | context, return_inverse=True)
     seen = np.bincount(rank[trains], minlength=len(words))
@@ -140,23 +145,22 @@ def score_group(rows: pd.DataFrame, total: int, distinct: int, frequent: np.ndar
     levels.write(image)
     value, known = Trie(levels).read(words[of], pair & np.uint64(0xFFFFFFFF))
     value = np.where(known, value, np.log10(PRIOR * chance[of])) - np.log10(seen[of] + PRIOR)
-    add = lambda x: np.bincount(owner, x, minlength=int(lengths.sum()))
-    sums = np.column_stack([add(x) for x in (None, known[which], np.log10(chance)[rank], value[which])]).astype("<f8")
-    ends = np.cumsum(lengths)
-    parts = [sums[end - n : end].tobytes() for n, end in zip(lengths, ends)]
-    return pd.DataFrame({"slice": rows["slice"], "texts": rows["texts"], "ids": rows["ids"], "sums": parts})
+    sums = np.empty(len(texts), SUMS)
+    sums["text"] = texts % SLICE_TEXTS
+    for name, x in (("known", known[which]), ("base", np.log10(chance)[rank]), ("score", value[which])):
+        sums[name] = np.bincount(owner, x)
+    edges = np.searchsorted(texts, np.arange(len(rows) + 1) * SLICE_TEXTS)
+    parts = [sums[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+    return pd.DataFrame({"slice": rows["slice"], "ids": rows["ids"], "tokens": rows["tokens"], "sums": parts})
 
 
 def add_groups(rows: pd.DataFrame) -> pd.DataFrame:
     """Add up what the groups of words returned for one slice of texts."""
-    texts, place = np.unique(joined(rows["texts"], "<i4"), return_inverse=True)
-    sums = np.zeros((len(texts), 4))
-    np.add.at(sums, place, joined(rows["sums"], "<f8").reshape(-1, 4))
-    ids = np.empty(len(texts), object)
-    ids[place] = [i for part in rows["ids"] for i in part]
+    texts = rows[rows["tokens"].notna()].iloc[0]
+    tokens, sums = np.frombuffer(texts["tokens"], "<i8"), joined(rows["sums"], SUMS)
+    known, base, score = (np.bincount(sums["text"], sums[c], len(tokens)) for c in ("known", "base", "score"))
     return pd.DataFrame({
-        "doc_id": pd.array([None if pd.isna(i) else int(i) for i in ids], "Int64"), "n_tokens": sums[:, 0].astype(np.int64),
-        "n_known": sums[:, 1].astype(np.int64), "base_score": sums[:, 2], "score": sums[:, 3]})
+        "doc_id": list(texts["ids"]), "n_tokens": tokens, "n_known": known.astype(np.int64), "base_score": base, "score": score})
 
 
 def language_scores(docs: DataFrame) -> DataFrame:
@@ -166,16 +170,16 @@ def language_scores(docs: DataFrame) -> DataFrame:
     count as lower case.  A null text counts as empty: one token, its end.
     Repeated rows are trained on and scored one by one.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (~held_out()).alias("trains"), "text")
+    rows = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), (~held_out()).alias("trains"), "text")
     counts = saved(word_counts(rows.where("trains")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = sorted((r.word % (1 << 64), r.n) for r in counts.where(F.col("n") > FREQUENT * total).collect())
     frequent, often = np.array([w for w, _ in top], np.uint64), np.array([n for _, n in top], np.int64)
     dealt = deal(rows, 1 + total // GROUP_TOKENS, frequent)
     scored = dealt.groupBy("group").applyInPandas(
-        lambda group: score_group(group, total, distinct, frequent, often), "slice long, texts binary, ids array<long>, sums binary")
-    scores = scored.groupBy("slice").applyInPandas(add_groups, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return scores.select("doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+        lambda group: score_group(group, total, distinct, frequent, often), "slice long, ids array<string>, tokens binary, sums binary")
+    scores = scored.groupBy("slice").applyInPandas(add_groups, "doc_id string, n_tokens long, n_known long, base_score double, score double")
+    return scores.select(F.col("doc_id").cast("long").alias("doc_id"), held_out().alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

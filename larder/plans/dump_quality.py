@@ -21,7 +21,7 @@ from larder.functions.text import contains_any, is_blank, strict_date, strip_bla
 from larder.operators.latest import distinct_lines
 from larder.plans.sqltext import DUCKDB_LINES, duckdb_gated_minutes, duckdb_minutes, duckdb_strict_date, duckdb_valid
 from larder.session import work_dir
-from larder.sources.files import read_table, write_table
+from larder.sources.files import read_table, replace_days, write_table
 from larder.sources.tables import dump_files, recipe_dump
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -329,8 +329,7 @@ def validate_day(spark: SparkSession, dump: DataFrame, manifest: DataFrame, day,
     """
     day_col = F.lit(day).cast("date")
     report = file_validation(dump.where(F.col("dump_date") == day_col), manifest.where(F.col("dump_date") == day_col))
-    write_table(report, report_path, format="parquet", mode="overwrite", partition_by=["dump_date"],
-                replace_partitions_only=True)
+    replace_days(report, report_path, "dump_date", [day])
     written = read_table(spark, report_path, "parquet").where(F.col("dump_date") == day_col)
     problems = written.where(F.col("status").isin("lost", "truncated")).select(F.count(F.lit(1))).first()[0]
     if fail_on_problem and problems:
@@ -378,16 +377,18 @@ def quarantine_reason(df: DataFrame) -> F.Column:
     )
 
 
-def quarantine_job(dump: DataFrame, out_path: str) -> None:
+def quarantine_job(dump: DataFrame, out_path: str, counts_path: str) -> None:
     """Write every row once, tagged, into ``outcome=clean`` and ``outcome=quarantine`` tables.
 
     One scan and one write serve both tables; quarantined rows keep all
-    their fields plus the reason.
+    their fields plus the reason.  The run's rows per reason are written
+    to ``counts_path``.
     """
     tagged = dump.withColumn("reason", quarantine_reason(dump)).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     write_table(tagged, out_path, format="parquet", mode="overwrite", partition_by=["outcome"])
+    write_table(reason_counts(dump.sparkSession, out_path), counts_path, format="parquet", mode="overwrite")
 
 
 def reason_counts(spark: SparkSession, out_path: str) -> DataFrame:
@@ -398,7 +399,7 @@ def reason_counts(spark: SparkSession, out_path: str) -> DataFrame:
 def dump_row_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Split dump rows into clean and quarantined tables and return each row's reason."""
     out = work_dir(spark, "dump-quarantine")
-    quarantine_job(recipe_dump(spark, root), out)
+    quarantine_job(recipe_dump(spark, root), out, work_dir(spark, "dump-quarantine-counts"))
     return read_table(spark, out, "parquet").select("file_id", "line_no", "reason")
 
 

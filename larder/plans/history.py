@@ -19,7 +19,7 @@ from larder.operators.sequence import sequence_steps
 from larder.plans.recipes import BEEF_KEYWORDS
 from larder.plans.sqltext import duckdb_difficulty, duckdb_gated_minutes
 from larder.session import work_dir
-from larder.sources.files import read_table, write_table
+from larder.sources.files import read_table, replace_days, write_table
 from larder.sources.tables import RECIPE_FIELDS, VERSION_ORDER, recipe_dump
 
 OTHER_FIELDS = [f for f in RECIPE_FIELDS if f != "url"]
@@ -173,10 +173,11 @@ def report_history_job(dump: DataFrame, out_path: str, days=None) -> None:
     """Write the per-day report for ``days`` (all days when None) into their dump_date partitions.
 
     Only the partitions of the days written are replaced; every other day
-    already in the table is kept, so a re-run of a day is idempotent.
+    already in the table is kept, so a re-run of a day is idempotent.  A
+    requested day without matching recipes loses its earlier report.
     """
     if days is not None:
-        dump = dump.where(F.col("dump_date").isin([F.lit(d).cast("date") for d in days]))
+        return replace_days(daily_difficulty_report(dump), out_path, "dump_date", days)
     write_table(daily_difficulty_report(dump), out_path, format="parquet", mode="overwrite",
                 partition_by=["dump_date"], replace_partitions_only=True)
 
@@ -251,7 +252,7 @@ def day_summaries(dump: DataFrame) -> DataFrame:
 def upsert_days(dump: DataFrame, summaries_path: str, days=None) -> None:
     """Merge dump days into the per-day summary table, replacing only those days' partitions."""
     if days is not None:
-        dump = dump.where(F.col("dump_date").isin([F.lit(d).cast("date") for d in days]))
+        return replace_days(day_summaries(dump), summaries_path, "dump_date", days)
     write_table(day_summaries(dump), summaries_path, format="parquet", mode="overwrite",
                 partition_by=["dump_date"], replace_partitions_only=True)
 

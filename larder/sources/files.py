@@ -105,6 +105,17 @@ def write_table(
     writer.save(path)
 
 
+def replace_days(df: DataFrame, path: str, day_column: str, days: Iterable[str], format: str = "parquet") -> None:
+    """Write the rows of each of ``days`` (``YYYY-MM-DD``) as that day's partition, replacing what it held.
+
+    Dynamic partition overwrite keeps the old rows of a day that has no new
+    ones; here such a day ends up empty.  All other days stay.
+    """
+    for day in days:
+        rows = df.where(F.col(day_column) == F.lit(day).cast("date")).drop(day_column)
+        write_table(rows, f"{path.rstrip('/')}/{day_column}={day}", format=format, mode="overwrite")
+
+
 def clustered_for_partitions(df: DataFrame, partition_by: Iterable[str], *then: str) -> DataFrame:
     """Range-partition rows on the output partition columns before a partitioned write.
 

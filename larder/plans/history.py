@@ -2,24 +2,27 @@
 
 Ordered comparisons along a recipe's rows use
 :func:`larder.operators.sequence.sequence_steps`, which spreads the most
-dumped recipe over many tasks instead of one window partition.  Snapshot and
-per-day report tables are kept per dump day and replaced a day at a time, so
-re-running a day leaves them unchanged.
+dumped recipe over many tasks instead of one window partition.  The history,
+snapshot and report tables take in one dump day after another, and re-running
+a day leaves them unchanged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.durations import difficulty, total_minutes, with_minutes
 from larder.functions.text import contains_any
-from larder.operators.latest import distinct_lines, latest_per_key
+from larder.operators.latest import current_versions, distinct_lines, latest_per_key
 from larder.operators.sequence import sequence_steps
 from larder.plans.recipes import BEEF_KEYWORDS
 from larder.plans.sqltext import duckdb_difficulty, duckdb_gated_minutes
 from larder.session import work_dir
-from larder.sources.files import read_table, replace_days, write_table
+from larder.sources.files import path_exists, read_table, replace_days, write_table
 from larder.sources.tables import RECIPE_FIELDS, VERSION_ORDER, recipe_dump
 
 OTHER_FIELDS = [f for f in RECIPE_FIELDS if f != "url"]
@@ -52,38 +55,98 @@ WHERE rn > 1 AND old_cook_time IS DISTINCT FROM cookTime
 """
 
 
-def version_starts(dump: DataFrame) -> DataFrame:
-    """The first line of each run of equal recipe content, per url, in dump order."""
-    lines = recipe_lines(dump, list(VERSION_FIELDS)).withColumn(
-        "_content", F.struct(*[F.col(c) for c in VERSION_FIELDS])
-    )
-    seq = sequence_steps(lines, ["url"], list(VERSION_ORDER), lag=["_content"])
-    return seq.where((F.col("seq_pos") == 1) | ~F.col("prev__content").eqNullSafe(F.col("_content")))
+def merge_days(
+    dump: DataFrame, table: str, schema: str, day: date, merge: Callable[[DataFrame, DataFrame | None], DataFrame]
+) -> None:
+    """Bring the table at ``table`` up to dump day ``day`` with the dump rows it has not seen.
+
+    Each run writes one ``as_of=<day>`` folder from the folder before it and
+    the dump days since, so its cost does not grow with the archive's age and
+    a repeated day gives the same table.  ``merge`` takes the new dump rows
+    and the earlier folder's rows (None at first).  A day before the latest
+    one is refused: later folders were built on what it held.
+    """
+    spark, day_column = dump.sparkSession, F.col("dump_date")
+    rows, earlier = dump.where(day_column <= F.lit(day)), None
+    if path_exists(spark, table):
+        stored = read_table(spark, table, "parquet", schema=f"{schema}, as_of DATE")
+        before, latest = stored.agg(F.max(F.when(F.col("as_of") < F.lit(day), F.col("as_of"))), F.max("as_of")).first()
+        if latest and latest > day:
+            raise ValueError(f"{table} already holds {latest}; build a new table to correct {day}")
+        if before:
+            rows = rows.where(day_column > F.lit(before))
+            earlier = read_table(spark, f"{table}/as_of={before}", "parquet", schema=schema)
+    write_table(merge(rows, earlier), f"{table}/as_of={day}", format="parquet", mode="overwrite")
+
+
+def last_two_days(dump: DataFrame) -> list[date]:
+    """The last two dump days in order; today for an empty archive, so that its tables exist."""
+    days = dump.where("dump_date IS NOT NULL").select("dump_date").distinct().orderBy(F.desc("dump_date")).limit(2)
+    return sorted(r.dump_date for r in days.collect()) or [date.today()]
+
+
+HISTORY_SCHEMA = ("url STRING, version INT, valid_from DATE, valid_to DATE, cookTime STRING, prepTime STRING, "
+                  "file_id BIGINT, line_no INT, content STRING")
+
+
+def content_digest(fields) -> Column:
+    """SHA-256 over ``fields``, each written with its length, so that different rows never read alike."""
+    texts = [F.coalesce(F.concat(F.octet_length(f).cast("string"), F.lit(":"), F.col(f)), F.lit("-")) for f in fields]
+    return F.sha2(F.concat(*texts), 256)
+
+
+def merged_versions(dump: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Versions that ``dump`` opens or closes, and those still open, given the ``earlier`` ones.
+
+    An open version takes part as the first line of its recipe and brings its
+    number along; closed ones are not read again.
+    """
+    lines = distinct_lines(dump.where(F.col("url").isNotNull()).select(
+        "url", *VERSION_ORDER, "cookTime", "prepTime", content_digest(VERSION_FIELDS).alias("content"), F.lit(1).alias("step")))
+    if earlier is not None:
+        lines = lines.unionByName(earlier.where("valid_to IS NULL").select(
+            "url", F.col("valid_from").alias("dump_date"), "file_id", "line_no", "cookTime", "prepTime", "content",
+            F.col("version").alias("step")))
+    seq = sequence_steps(lines, ["url"], list(VERSION_ORDER), lag=["content"])
+    starts = seq.where((F.col("seq_pos") == 1) | (F.col("prev_content") != F.col("content"))).drop("seq_pos", "prev_content")
+    numbered = sequence_steps(starts, ["url"], list(VERSION_ORDER), running=["step"]).withColumn(
+        "version", F.col("run_step").cast("int"))
+    following = numbered.select("url", (F.col("version") - 1).alias("version"), F.col("dump_date").alias("valid_to"))
+    return numbered.join(following, ["url", "version"], "left").select(
+        "url", "version", F.col("dump_date").alias("valid_from"), "valid_to", "cookTime", "prepTime", "file_id", "line_no", "content")
+
+
+def with_validity(versions: DataFrame) -> DataFrame:
+    return versions.select("url", "version", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+                           "cookTime", "prepTime")
 
 
 def version_history(dump: DataFrame) -> DataFrame:
     """Slowly changing history: one row per version with its validity days."""
-    starts = version_starts(dump).select("url", *VERSION_ORDER, "cookTime", "prepTime")
-    numbered = sequence_steps(starts, ["url"], list(VERSION_ORDER)).withColumnRenamed("seq_pos", "version")
-    following = numbered.select("url", (F.col("version") - 1).alias("version"),
-                                F.col("dump_date").alias("valid_to"))
-    out = numbered.join(following, ["url", "version"], "left")
-    return out.select(
-        "url",
-        F.col("version").cast("int").alias("version"),
-        F.col("dump_date").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-        "cookTime",
-        "prepTime",
-    )
+    return with_validity(merged_versions(dump))
+
+
+def merge_history(dump: DataFrame, table: str, day: date) -> None:
+    """Merge the dump days up to ``day`` into the history at ``table``, closing replaced versions."""
+    merge_days(dump, table, HISTORY_SCHEMA, day, merged_versions)
+
+
+def stored_history(spark: SparkSession, table: str) -> DataFrame:
+    """The history kept by :func:`merge_history`: all closed versions, and the open ones of the latest day."""
+    stored = read_table(spark, table, "parquet", schema=f"{HISTORY_SCHEMA}, as_of DATE")
+    latest = stored.agg(F.max("as_of")).first()[0]
+    return with_validity(stored.where(F.col("valid_to").isNotNull() | (F.col("as_of") == F.lit(latest))))
 
 
 def recipe_version_history(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct version of every recipe with the days it was valid, written as a table and read back."""
-    out = work_dir(spark, "recipe-version-history")
-    write_table(version_history(recipe_dump(spark, root)), out, format="parquet", mode="overwrite")
-    return read_table(spark, out, "parquet")
+    """Each distinct version of every recipe with the days it was valid.
+
+    The history table is built up to the last day but one, then the last day is merged into it.
+    """
+    dump, table = recipe_dump(spark, root), work_dir(spark, "recipe-version-history")
+    for day in last_two_days(dump):
+        merge_history(dump, table, day)
+    return stored_history(spark, table)
 
 
 RECIPE_VERSION_HISTORY_SQL = """
@@ -240,52 +303,43 @@ FROM r WINDOW w AS (PARTITION BY difficulty ORDER BY dump_date)
 """
 
 
-def day_summaries(dump: DataFrame) -> DataFrame:
-    """Per (url, dump_date): the day's latest version and how many distinct lines it had."""
-    rows = dump.where(F.col("url").isNotNull())
-    latest = F.max(F.struct("file_id", "line_no", *[F.col(f) for f in OTHER_FIELDS]))
-    return rows.groupBy("url", "dump_date").agg(
-        latest.alias("latest"), F.count_distinct("file_id", "line_no").alias("lines")
-    )
+SNAPSHOT_SCHEMA = (", ".join(f"{f} STRING" for f in ("url", *OTHER_FIELDS))
+                   + ", first_dump_date DATE, last_dump_date DATE, versions BIGINT")
 
 
-def upsert_days(dump: DataFrame, summaries_path: str, days=None) -> None:
-    """Merge dump days into the per-day summary table, replacing only those days' partitions."""
-    if days is not None:
-        return replace_days(day_summaries(dump), summaries_path, "dump_date", days)
-    write_table(day_summaries(dump), summaries_path, format="parquet", mode="overwrite",
-                partition_by=["dump_date"], replace_partitions_only=True)
+def merged_snapshot(dump: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per url: its latest version, first and last dump day and distinct lines, ``earlier`` days included."""
+    fresh = current_versions(dump, OTHER_FIELDS, {
+        "first_dump_date": F.min("dump_date"), "versions": F.count_distinct("file_id", "line_no")})
+    fresh = fresh.withColumnRenamed("latest_dump_date", "last_dump_date").drop("latest_file_id", "latest_line_no")
+    if earlier is None:
+        return fresh
+    return latest_per_key(earlier.unionByName(fresh), ["url"], ["last_dump_date"], OTHER_FIELDS, {
+        "first_dump_date": F.min("first_dump_date"), "versions": F.sum("versions"),
+    }).withColumnRenamed("latest_last_dump_date", "last_dump_date")
 
 
-def snapshot_from_summaries(summaries: DataFrame) -> DataFrame:
-    """The snapshot keyed by url: latest version overall, first and last dump day, distinct lines."""
-    latest = F.max(F.struct("dump_date", "latest"))
-    agg = summaries.groupBy("url").agg(
-        latest.alias("_v"),
-        F.min("dump_date").alias("first_dump_date"),
-        F.max("dump_date").alias("last_dump_date"),
-        F.sum("lines").cast("long").alias("versions"),
-    )
-    return agg.select("url", *[F.col(f"_v.latest.{f}").alias(f) for f in OTHER_FIELDS],
-                      "first_dump_date", "last_dump_date", "versions")
+def merge_snapshot(dump: DataFrame, table: str, day: date) -> None:
+    """Upsert the dump days up to ``day`` into the snapshot at ``table`` by url."""
+    merge_days(dump, table, SNAPSHOT_SCHEMA, day, merged_snapshot)
+
+
+def stored_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The snapshot kept by :func:`merge_snapshot`, as of its latest day."""
+    stored = read_table(spark, table, "parquet", schema=f"{SNAPSHOT_SCHEMA}, as_of DATE")
+    latest = stored.agg(F.max("as_of")).first()[0]
+    return stored.where(F.col("as_of") == F.lit(latest)).drop("as_of")
 
 
 def recipe_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Latest version of every recipe as a url-keyed table built from day-by-day upserts.
+    """Latest version of every recipe, kept in a table by url.
 
-    All days are merged once, then the latest day is merged again; the
-    snapshot is unchanged by the repeat because each day replaces only its
-    own summary partition.
+    The table is built up to the last day but one, then the last day's versions are merged into it.
     """
-    dump = recipe_dump(spark, root)
-    summaries = work_dir(spark, "snapshot-days")
-    upsert_days(dump, summaries)
-    last_day = dump.select(F.max("dump_date")).first()[0]
-    upsert_days(dump, summaries, days=[last_day.isoformat()])
-    snapshot_path = work_dir(spark, "recipe-snapshot")
-    write_table(snapshot_from_summaries(read_table(spark, summaries, "parquet")), snapshot_path,
-                format="parquet", mode="overwrite")
-    return read_table(spark, snapshot_path, "parquet")
+    dump, table = recipe_dump(spark, root), work_dir(spark, "recipe-snapshot")
+    for day in last_two_days(dump):
+        merge_snapshot(dump, table, day)
+    return stored_snapshot(spark, table)
 
 
 RECIPE_LATEST_SNAPSHOT_SQL = """

@@ -44,6 +44,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(jpath).toString()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def lies_under(path: str, folder: str) -> bool:
     """TRUE when the qualified ``path`` is ``folder`` or below it, by their text."""
     # The same local file is written file:/x or file:///x.

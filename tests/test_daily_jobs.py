@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
+from larder.plans import history
 from larder.plans.dump_quality import DumpValidationError, quarantine_job
 from larder.plans.history import report_history_job
 from larder.plans.io_jobs import daily_job
@@ -56,3 +59,38 @@ def test_quarantine_reports_rows_per_reason(spark, tmp_path):
     quarantine_job(dump(spark, [(DAY, 1, 1, "beef", "PT10M"), (DAY, 1, 2, "beef", "soon"), (DAY, 1, 3, " ", "PT1H")]), out, counts)
     found = {r.reason: r.rows for r in spark.read.parquet(counts).collect()}
     assert found == {None: 1, "bad_cook_time": 1, "no_ingredients": 1}
+
+
+# Three dump days: recipe u1 changes twice on the second day and back on the third, u2 stays, u3 comes last.
+MERGED_DAYS = [date(2019, 6, n) for n in (1, 2, 3)]
+MERGED_LINES = [
+    ("2019-06-01", 1, 1, "beef", "PT10M"), ("2019-06-01", 1, 2, None, None),
+    ("2019-06-02", 2, 1, "beef", "PT20M"), ("2019-06-02", 3, 1, "beef", "PT30M"), ("2019-06-02", 3, 1, "beef", "PT30M"),
+    ("2019-06-02", 2, 2, None, None), ("2019-06-03", 4, 1, "beef", "PT10M"), ("2019-06-03", 4, 3, "rice", ""),
+]
+
+
+@pytest.mark.parametrize("merge, stored, build", [
+    (history.merge_history, history.stored_history, history.version_history),
+    (history.merge_snapshot, history.stored_snapshot, history.merged_snapshot),
+])
+def test_days_merged_one_by_one_equal_a_full_build(spark, tmp_path, merge, stored, build):
+    table, lines = str(tmp_path / "table"), dump(spark, MERGED_LINES)
+    for day in MERGED_DAYS:
+        full = build(lines.where(f"dump_date <= DATE'{day}'"))
+        for _ in range(2):
+            merge(lines, table, day)
+            merged = stored(spark, table).select(*full.columns)
+            assert sorted(map(repr, merged.collect())) == sorted(map(repr, full.collect()))
+    with pytest.raises(ValueError):
+        merge(lines, table, MERGED_DAYS[0])
+
+
+def test_merge_closes_only_the_versions_a_day_replaces(spark, tmp_path):
+    table, lines = str(tmp_path / "table"), dump(spark, MERGED_LINES)
+    for day in MERGED_DAYS:
+        history.merge_history(lines, table, day)
+    found = sorted((r.url, r.version, r.valid_from.day, r.valid_to and r.valid_to.day, r.cookTime)
+                   for r in history.stored_history(spark, table).collect())
+    assert found == [("u1", 1, 1, 2, "PT10M"), ("u1", 2, 2, 2, "PT20M"), ("u1", 3, 2, 3, "PT30M"), ("u1", 4, 3, None, "PT10M"),
+                     ("u2", 1, 1, None, None), ("u3", 1, 3, None, "")]

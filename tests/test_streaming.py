@@ -99,3 +99,30 @@ def test_change_whose_first_copy_lacks_op_is_counted(spark, tmp_path):
     feed_rows = [made_up(1, change(1, op=None)), made_up(2, change(1), 2)]
     spark.createDataFrame(feed_rows, FEED_SCHEMA).write.parquet(str(tmp_path / "change_feed.parquet"))
     assert [tuple(r) for r in feed.daily_change_counts(spark, str(tmp_path)).collect()] == [(date(2020, 1, 2), "update", 1)]
+
+
+def land(spark, landing, rows):
+    write_table(spark.createDataFrame(rows, FEED_SCHEMA), landing, "parquet", "append", partition_by=["arrival_date"])
+
+
+def test_watermark_drops_a_late_event_and_keeps_one_on_time(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    at = lambda n, hour: made_up(n, change(n, changed_at=f"2020-01-01T{hour}:00.000Z"))
+    for batch in ([at(1, "09:10"), at(2, "12:00")], [at(3, "09:20"), at(4, "11:30")], [at(5, "20:00")]):
+        land(spark, landing, batch)
+        windows = fs.run_watermarked_counts(spark, landing, out)
+    assert {r.window_start.hour: r.changes for r in windows.collect()} == {9: 1, 11: 1, 12: 1}
+
+
+def test_streamed_sessions_equal_the_batch_ones(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # A pause of exactly 30 minutes stays in a session; the late 10:45 joins two sessions; message 2 comes twice.
+    at = lambda n, hour: made_up(n, change(n, changed_at=f"2020-01-01T{hour}:00.000Z"))
+    batches = [[at(1, "09:00"), at(2, "09:30"), at(3, "10:20"), at(4, "11:10")], [at(2, "09:30"), at(5, "10:45"), at(6, "11:41")]]
+    for batch in batches:
+        land(spark, landing, batch)
+        streamed = fs.run_edit_sessions(spark, landing, out)
+        everything = spark.read.schema(FEED_SCHEMA).parquet(landing)
+        want = feed.edit_sessions(everything).select(*streamed.columns).collect()
+        assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, want))
+    assert sorted(r.changes for r in want) == [1, 2, 3]

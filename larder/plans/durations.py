@@ -8,7 +8,7 @@ row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.durations import (
@@ -202,14 +202,16 @@ def approx_total_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def difficulty_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and average total time by publication year and difficulty, with year subtotals and a grand total."""
-    lines = with_minutes(distinct_lines(recipe_dump(spark, root)), {"_cook": "cookTime", "_prep": "prepTime"},
-                         gated=False)
-    rows = lines.withColumn("total", total_minutes("_cook", "_prep")).select(
+def yearly_totals(dump: DataFrame) -> DataFrame:
+    """(year, difficulty, total) of every distinct dump line."""
+    lines = with_minutes(distinct_lines(dump), {"_cook": "cookTime", "_prep": "prepTime"}, gated=False)
+    return lines.withColumn("total", total_minutes("_cook", "_prep")).select(
         year_prefix("datePublished").alias("year"), difficulty("total").alias("difficulty"), "total"
     )
-    return rows.rollup("year", "difficulty").agg(
+
+
+def with_subtotals(grouped: GroupedData) -> DataFrame:
+    return grouped.agg(
         (F.grouping("year") == 1).alias("year_total"),
         (F.grouping("difficulty") == 1).alias("difficulty_total"),
         F.count(F.lit(1)).alias("rows"),
@@ -217,6 +219,16 @@ def difficulty_rollup(spark: SparkSession, root: str) -> DataFrame:
     ).select("year", "difficulty", "year_total", "difficulty_total", "rows", "avg_total")
 
 
+def difficulty_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and average total time by publication year and difficulty, with year subtotals and a grand total."""
+    return with_subtotals(yearly_totals(recipe_dump(spark, root)).rollup("year", "difficulty"))
+
+
+def difficulty_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The figures of :func:`difficulty_rollup` with subtotals per difficulty over all years as well."""
+    return with_subtotals(yearly_totals(recipe_dump(spark, root)).cube("year", "difficulty"))
+
+
 DIFFICULTY_ROLLUP_SQL = f"""
 WITH {DUCKDB_LINES}, t AS (
   SELECT CASE WHEN regexp_matches(datePublished, '^[0-9]{{4}}-') THEN substr(datePublished, 1, 4)::INT END AS year,
@@ -227,6 +239,8 @@ SELECT year, difficulty, grouping(year) = 1 AS year_total, grouping(difficulty)
 FROM d GROUP BY ROLLUP (year, difficulty)
 """
 
+DIFFICULTY_CUBE_SQL = DIFFICULTY_ROLLUP_SQL.replace("GROUP BY ROLLUP", "GROUP BY CUBE")
+
 
 DUMP_DURATION_GUARDED_TEXT_SQL = f"""
 WITH {DUCKDB_LINES}

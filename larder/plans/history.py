@@ -223,6 +223,25 @@ FROM j WHERE NOT in_a OR NOT in_b OR len(fields) > 0
 )
 
 
+def dump_row_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct whole recipe rows of the first and the last dump day: kept, gone or new between them."""
+    dump = recipe_dump(spark, root)
+    first, last = (
+        dump.where(F.col("dump_date") == dump.select(edge("dump_date")).scalar()).select(*RECIPE_FIELDS) for edge in (F.min, F.max))
+    sets = {"kept": first.intersect(last), "gone": first.subtract(last), "new": last.subtract(first)}
+    kept, gone, new = (rows.select(F.lit(name).alias("set_name"), "*") for name, rows in sets.items())
+    return kept.unionByName(gone).unionByName(new)
+
+
+DUMP_ROW_SETS_SQL = f"""
+WITH a AS (SELECT {", ".join(RECIPE_FIELDS)} FROM recipe_dump WHERE dump_date = (SELECT min(dump_date) FROM recipe_dump)),
+b AS (SELECT {", ".join(RECIPE_FIELDS)} FROM recipe_dump WHERE dump_date = (SELECT max(dump_date) FROM recipe_dump))
+SELECT 'kept' AS set_name, * FROM (FROM a INTERSECT FROM b)
+UNION ALL SELECT 'gone', * FROM (FROM a EXCEPT FROM b)
+UNION ALL SELECT 'new', * FROM (FROM b EXCEPT FROM a)
+"""
+
+
 def daily_difficulty_report(dump: DataFrame, keywords=BEEF_KEYWORDS) -> DataFrame:
     """The beef difficulty report per dump day, with row counts."""
     rows = with_minutes(dump.where(contains_any("ingredients", keywords)), {"_cook": "cookTime", "_prep": "prepTime"})

@@ -86,7 +86,7 @@ def missing_cook_time_model(spark: SparkSession, root: str) -> DataFrame:
 def difficulty_pipeline() -> Pipeline:
     """Multinomial logistic regression of difficulty on TF-IDF ingredient words."""
     ingr_stages, ingr_vec = _text_stages("ingredients_text", "ingr", idf=True)
-    label = StringIndexer(inputCol="difficulty", outputCol="label", handleInvalid="keep")
+    label = StringIndexer(inputCol="difficulty", outputCol="label", handleInvalid="error")
     clf = LogisticRegression(featuresCol=ingr_vec, labelCol="label", family="multinomial", regParam=0.1,
                              maxIter=30)
     return Pipeline(stages=[label, *ingr_stages, clf])

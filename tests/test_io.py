@@ -142,3 +142,14 @@ def test_json_files_audit_flags_each_kind_of_file(spark, tmp_path):
         "input/2019/06/02/extra.json": (1, 0, 1, "unlisted"),
         "input/2019/06/03/recipes-4.json": (0, 0, 0, "missing"),
     }
+
+
+def test_csv_without_header_reads_every_declared_type(spark, tmp_path):
+    out = str(tmp_path / "csv")
+    columns = {"s": ("STRING", "'a,b'"), "i": ("INT", "-7"), "l": ("BIGINT", "5000000000"), "f": ("FLOAT", "CAST(1.5 AS FLOAT)"),
+               "d": ("DOUBLE", "0.1D"), "m": ("DECIMAL(10,2)", "CAST(12.34 AS DECIMAL(10,2))"), "b": ("BOOLEAN", "true"),
+               "day": ("DATE", "DATE'2019-06-01'"), "t": ("TIMESTAMP", "TIMESTAMP'2019-06-01 10:00:00'")}
+    rows = spark.range(1).selectExpr(*[f"{value} AS {name}" for name, (_, value) in columns.items()])
+    export_csv(rows.withColumn("unwanted", rows.s), out, columns=list(columns), header=False)
+    schema = ", ".join(f"{name} {kind}" for name, (kind, _) in columns.items())
+    assert import_csv(spark, out, schema, header=False).collect() == rows.collect()

@@ -38,3 +38,18 @@ def test_difficulty_classifier_not_worse_than_majority(spark, sf001):
     out = models.difficulty_from_ingredients(spark, sf001)
     assert out.count() == feats.count()
     assert out.where(~F.col("predicted_difficulty").isin("easy", "medium", "hard")).count() == 0
+
+
+def test_models_learn_a_clear_signal(spark):
+    """Made-up recipes whose words tell their times: both models must be far better than the trivial guess."""
+    feats = spark.range(300).selectExpr(
+        "concat('u', id) AS url", "element_at(array('quick salad', 'baked pasta', 'slow roast'), CAST(id % 3 AS INT) + 1) AS title",
+        "element_at(array('lettuce', 'noodles', 'brisket'), CAST(id % 3 AS INT) + 1) AS ingredients_text", "4.0D AS servings",
+        "0.0D AS servings_missing", "element_at(array(5.0D, 45.0D, 240.0D), CAST(id % 3 AS INT) + 1) AS cook_minutes"
+    ).withColumn("total_minutes", F.col("cook_minutes"))
+    train, test = feats.where("substr(url, 2) < 200"), feats.where("substr(url, 2) >= 200")
+    close = models.estimate_cook_minutes(models.fit_cook_time_model(train), test).where(
+        F.abs(F.log1p("estimated_cook_minutes") - F.log1p("cook_minutes")) < 0.7)
+    assert close.count() == test.count() == 100
+    labels = models.predict_difficulty(models.fit_difficulty_model(train), models.labelled_difficulty(test))
+    assert labels.where("predicted_difficulty <> difficulty").count() == 0

@@ -22,6 +22,7 @@ CASES = [
     (durations.duration_sql_function, durations.DURATION_SQL_FUNCTION_SQL),
     (durations.cook_time_statistics, durations.COOK_TIME_STATISTICS_SQL),
     (durations.difficulty_rollup, durations.DIFFICULTY_ROLLUP_SQL),
+    (durations.difficulty_cube, durations.DIFFICULTY_CUBE_SQL),
     (dump_quality.dump_day_volume, dump_quality.DUMP_DAY_VOLUME_SQL),
     (dump_quality.recipes_per_file, dump_quality.RECIPES_PER_FILE_SQL),
     (dump_quality.duration_parse_failures, dump_quality.DURATION_PARSE_FAILURES_SQL),
@@ -55,6 +56,7 @@ CASES = [
     (history.cook_time_changes, history.COOK_TIME_CHANGES_SQL),
     (history.recipe_version_history, history.RECIPE_VERSION_HISTORY_SQL),
     (history.recipe_dump_diff, history.RECIPE_DUMP_DIFF_SQL),
+    (history.dump_row_sets, history.DUMP_ROW_SETS_SQL),
     (history.difficulty_report_history, history.DIFFICULTY_REPORT_HISTORY_SQL),
     (history.report_day_over_day, history.REPORT_DAY_OVER_DAY_SQL),
     (history.recipe_latest_snapshot, history.RECIPE_LATEST_SNAPSHOT_SQL),

@@ -4,8 +4,11 @@ Each document is measured word by word and checked against a few rules.  The
 failures of every rule are counted per host, and each host's failure rate is
 drawn towards the rate of all hosts: a beta prior is fitted to the hosts, so a
 host with three documents is judged mildly and one with a million by its own
-record.  A host whose drawn rate of any rule passes the limit is dropped
-whole; other documents go only if they fail the base rule themselves.
+record.  A host whose drawn rate of any rule passes the limit is dropped whole.
+Elsewhere a document goes if it fails the base or the symbols rule itself.  A
+doubtful one, with half the symbols allowed or words of unlikely length, as
+languages without spaces have them, goes only if its host comes half way to the
+limit.
 """
 
 from __future__ import annotations
@@ -70,6 +73,11 @@ def rules(m: Column) -> dict[str, Column]:
     }
 
 
+def doubtful(m: Column) -> Column:
+    """TRUE for documents that their host's record decides on."""
+    return (20 * m.n_symbols > m.n_words) | rules(m)["lengths"]
+
+
 def beta_prior(rates: DataFrame, failed: str) -> tuple[float, float]:
     """The beta distribution whose mean and spread match the hosts' failure rates, by moments."""
     n, f = F.col("docs").cast("double"), F.col(failed).cast("double")
@@ -89,7 +97,7 @@ def judged(docs: DataFrame, measures: str, verdict: str, limit: float = 0.5, hos
     """``docs`` with the struct ``measures`` and the boolean ``verdict``, TRUE for documents to keep.
 
     A null text counts as empty and fails the base rule.  A document without
-    a host is judged by the base rule alone.  Repeated rows each count and
+    a host is judged by the base and symbols rules alone.  Repeated rows each count and
     each get a verdict.  An empty table gives an empty table.  ``measures``
     and ``verdict`` must be new column names; see ``fresh_name``.
     """
@@ -102,15 +110,17 @@ def judged(docs: DataFrame, measures: str, verdict: str, limit: float = 0.5, hos
         .groupBy("host")
         .agg(F.count("*").alias("docs"), *[F.sum(r).alias(r) for r in failures])
     )
-    bad = F.lit(False)
+    rates = []
     for rule in failures:
         a, b = beta_prior(counts, rule)
-        bad = bad | ((F.col(rule) + a) / (F.col("docs") + a + b) > limit)
-    # Only hosts to drop are joined, usually few.
-    dropped = sent_if_small(counts.where(bad).select(F.col("host").alias(verdict)))
+        rates.append((F.col(rule) + a) / (F.col("docs") + a + b))
+    rate = F.greatest(*rates)
+    # Only hosts with a bad record are joined, usually few.
+    poor = sent_if_small(counts.where(rate > limit / 2).select(F.struct("host", (rate > limit).alias("whole")).alias(verdict)))
+    found = F.col(verdict)
     return (
-        measured.join(dropped, measured[host] == dropped[verdict], "left")
-        .withColumn(verdict, ~base_rule(m) & F.col(verdict).isNull())
+        measured.join(poor, measured[host] == poor[verdict]["host"], "left")
+        .withColumn(verdict, ~failures["base"] & ~failures["symbols"] & (found.isNull() | ~(found["whole"] | doubtful(m))))
     )
 
 

@@ -1,12 +1,15 @@
 """Near-duplicate texts by weighted MinHash over five-word shingles.
 
-A shingle weighs its count in the text times its inverse document frequency,
-so passages that many documents share count little.  Frequencies are counted
-over the whole corpus in a table of hashed slots of fixed size, small enough to
-send to every task however large the corpus is.  Texts are sketched by improved
+A shingle weighs its count in the text times a factor that rises with its inverse
+document frequency, so passages that many documents share count less.  The factor
+is damped: the few rare shingles of an edit must not outweigh a text that has
+many copies.  Frequencies are counted over all distinct texts in a table of
+hashed slots of fixed size, small enough to send to every task however large the
+corpus is.  Texts are sketched by improved
 consistent weighted sampling: each sample of two texts agrees with the
 probability of their weighted Jaccard similarity.  Texts that agree on all
-samples of a band are candidates, and candidates are compared exactly.
+samples of a band are candidates, and candidates are compared exactly, with
+weights and without.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.frames import corpus_table, saved
+from larder.llm.frames import corpus_table, saved, sent_if_small
 from larder.llm.links import blocks, bucket_ties, components, local_roots
 from larder.llm.words import BASE, Texts, mix, powers, slices
 
@@ -27,6 +30,8 @@ SHINGLE = 5
 BANDS, BAND_ROWS = 14, 4
 SLOTS, SLOT_PART = 1 << 20, 1 << 14
 BLOCK_ROWS = 512
+# How much more the rarest shingle weighs than one that all texts have.
+RARE_EXTRA = 0.5
 # Each sample draws its random numbers from this many prepared triples, chosen by the shingle's hash.
 DRAWS = 1 << 16
 HASH_BITS = np.uint64(48)
@@ -54,15 +59,26 @@ def slot(hashes: np.ndarray) -> np.ndarray:
 
 
 def rarity(docs: DataFrame) -> np.ndarray:
-    """The inverse document frequency of every slot: log(1 + documents / documents with the slot)."""
+    """The factor of every slot, from 1 to 1 + ``RARE_EXTRA``, in step with its inverse document frequency.
+
+    That is log(1 + texts / texts with the slot), where equal texts count as
+    one: each of n copies adds an nth.
+    """
+    key = F.xxhash64("text")
+    copies = saved(docs.groupBy(key.alias("key")).agg(F.count("*").alias("copies")))
+    copied = sent_if_small(copies.where("copies > 1"))
+    shares = docs.select("text").join(copied, key == copied["key"], "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(SLOTS, np.int64)
+        seen = np.zeros(SLOTS)
         for batch in batches:
+            start = 0
             for part in slices(batch.column(0)):
+                share = batch.column(1).slice(start, len(part)).to_numpy()
+                start += len(part)
                 doc, hashes, _ = shingles(Texts(part, lower=True))
                 distinct = np.unique(doc * SLOTS + slot(hashes))
-                seen += np.bincount(distinct % SLOTS, minlength=SLOTS)
+                seen += np.bincount(distinct % SLOTS, share[distinct // SLOTS], SLOTS)
         yield parts(dict(enumerate(seen.reshape(-1, SLOT_PART))))
 
     def parts(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -73,15 +89,16 @@ def rarity(docs: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[k] = sums.get(k, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                sums[k] = sums.get(k, 0) + np.frombuffer(counts.as_buffer(), np.float64)
         yield parts(sums)
 
     layout = "part int, counts binary"
-    rows = docs.select("text").mapInArrow(count, layout).repartition("part").mapInArrow(add, layout).collect()
-    seen = np.zeros(SLOTS, np.int64)
+    rows = shares.mapInArrow(count, layout).repartition("part").mapInArrow(add, layout).collect()
+    seen = np.zeros(SLOTS)
     for r in rows:
-        seen[r.part * SLOT_PART : (r.part + 1) * SLOT_PART] = np.frombuffer(r.counts, np.int64)
-    return np.log1p(docs.count() / np.maximum(seen, 1)).astype(np.float32)
+        seen[r.part * SLOT_PART : (r.part + 1) * SLOT_PART] = np.frombuffer(r.counts, np.float64)
+    texts = max(copies.count(), 1)
+    return (1 + RARE_EXTRA * np.log1p(texts / np.maximum(np.rint(seen), 1)) / np.log1p(texts)).astype(np.float32)
 
 
 class Sampler:
@@ -111,7 +128,7 @@ class Sampler:
         return out
 
 
-def sketch_column(idf):
+def sketch_column(factor):
     """``same``, a hash of the text's words in order, and ``bands``, both null for a text without words."""
 
     @F.arrow_udf("struct<same: bigint, bands: array<bigint>>")
@@ -127,7 +144,7 @@ def sketch_column(idf):
                 place = np.arange(len(t.doc)) - np.repeat(starts, np.diff(starts, append=len(t.doc)))
                 sums = np.add.reduceat(t.word_hashes() * powers(len(place))[0][place], starts)
                 same[t.doc[starts]] = mix(sums)
-                samples = sampler.samples(doc, hashes, np.log(count * idf.value[slot(hashes)]))
+                samples = sampler.samples(doc, hashes, np.log(count * factor.value[slot(hashes)]))
                 row = samples.reshape(-1, BANDS, BAND_ROWS)
                 key = np.broadcast_to(salt, row.shape[:2])
                 for k in range(BAND_ROWS):
@@ -142,16 +159,16 @@ def sketch_column(idf):
     return sketch("text")
 
 
-def similar(texts: list[str], idf: np.ndarray, threshold: float) -> np.ndarray:
-    """Which pairs of texts have a weighted Jaccard similarity of ``threshold`` or more.
+def similar(texts: list[str], factor: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs of texts have a Jaccard similarity of ``threshold`` or more, weighted or plain.
 
     The k-th occurrence of a shingle is a feature of its own, so the smaller
     weights of two texts add up to the weight of the features they share.
     """
     t = Texts(pa.array(texts, pa.large_string()), lower=True)
     doc, hashes, count = shingles(t)
-    weight = idf[slot(hashes)].astype(np.float64)
-    total = np.bincount(doc, weight * count, t.n)
+    weight = factor[slot(hashes)].astype(np.float64)
+    totals = np.bincount(doc, weight * count, t.n), np.bincount(doc, count, t.n)
     start = np.cumsum(count) - count
     nth = np.arange(count.sum()) - np.repeat(start, count)
     doc, weight = np.repeat(doc, count), np.repeat(weight, count)
@@ -161,14 +178,16 @@ def similar(texts: list[str], idf: np.ndarray, threshold: float) -> np.ndarray:
     _, feature = np.unique(feature[shared], return_inverse=True)
     order = np.argsort(feature, kind="stable")
     doc, weight, feature = doc[order], np.sqrt(weight[order]), feature[order]
-    common = np.zeros((t.n, t.n))
+    common = np.zeros((2, t.n, t.n))
     width = 4096
     for low in range(0, int(feature[-1]) + 1 if len(feature) else 0, width):
         a, b = np.searchsorted(feature, [low, low + width])
         table = np.zeros((t.n, min(width, int(feature[-1]) + 1 - low)), np.float32)
-        table[doc[a:b], feature[a:b] - low] = weight[a:b]
-        common += table @ table.T
-    return common >= (threshold - 1e-6) * (total[:, None] + total[None, :] - common)
+        for k, value in enumerate((weight[a:b], 1)):
+            table[doc[a:b], feature[a:b] - low] = value
+            common[k] += table @ table.T
+    weighted, plain = (c >= (threshold - 1e-6) * (total[:, None] + total[None, :] - c) for c, total in zip(common, totals))
+    return weighted | plain
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -180,17 +199,17 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     null included, links with nothing and is kept.  Repeated rows get equal
     rows; ``text_hash`` tells apart different texts of one doc_id.
     """
-    idf_values = rarity(docs)
-    idf = docs.sparkSession.sparkContext.broadcast(idf_values)
+    factors = rarity(docs)
+    factor = docs.sparkSession.sparkContext.broadcast(factors)
     text_hash = F.xxhash64("text").alias("text_hash")
-    rows = saved(docs.select("doc_id", text_hash, sketch_column(idf).alias("s")).select("doc_id", "text_hash", "s.*"))
+    rows = saved(docs.select("doc_id", text_hash, sketch_column(factor).alias("s")).select("doc_id", "text_hash", "s.*"))
     who = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")
     classes = saved(rows.where("same IS NOT NULL").groupBy(F.col("same").alias("id")).agg(F.min(who).alias("first"), F.first("bands").alias("bands")))
     groups = saved(components(bucket_ties(classes.select(F.explode("bands").alias("band"), "id"), ["band"])))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         ids = block["id"].to_numpy()
-        return pd.DataFrame({"a": ids, "b": ids[local_roots(similar(block["text"].tolist(), idf.value, threshold))]})
+        return pd.DataFrame({"a": ids, "b": ids[local_roots(similar(block["text"].tolist(), factor.value, threshold))]})
 
     wanted = groups.join(classes, "id").select("id", F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash"))
     hashed = docs.select("doc_id", text_hash, "text")

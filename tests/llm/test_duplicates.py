@@ -42,6 +42,29 @@ def test_text_groups_equal_all_pairs(spark):
     assert [got[k].kept for k in range(len(texts))] == [k == w for k, w in enumerate(want)]
 
 
+def test_edited_copies_of_a_third_of_all_rows_are_one_group(spark):
+    # Invented texts: 100 copies of one, each with two words of its own, among 200 others.
+    rng = np.random.default_rng(8)
+    word = lambda: "".join(rng.choice(list("aeioumnrst"), 7))
+    base = [word() for _ in range(200)]
+    texts = []
+    for _ in range(100):
+        copy = list(base)
+        for k in rng.choice(200, 2, replace=False):
+            copy[k] = word()
+        texts.append(" ".join(copy))
+    texts += [" ".join(word() for _ in range(60)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in text_dedup.near_copies(docs).collect()}
+    assert got == {k: 0 if k < 100 else k for k in range(300)}
+
+
+def test_exact_copies_do_not_change_the_weights(spark):
+    texts = near_texts()
+    once, often = (spark.createDataFrame([(t,) for t in x], "text string") for x in (texts, texts + texts[:3] * 40))
+    assert np.array_equal(text_dedup.rarity(once), text_dedup.rarity(often))
+
+
 def test_one_copy_stays_of_odd_rows(odd_docs, no_docs):
     kept = text_dedup.keep_one_copy(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -6,8 +6,8 @@ direction is one codeword per block.  A vector belongs to every direction
 whose inner product with it exceeds a limit.  These are listed without trying
 all directions: partial sums that cannot reach the limit any more are dropped
 block by block.  Some vectors exceed few directions by bad luck, so this is done
-under several rotations.  Close vectors then share a direction almost surely,
-others hardly ever; all rows that filters bring together are compared exactly.
+under several rotations, more for larger tables, whose directions are narrower.
+Close vectors then share a direction almost surely, others hardly ever; all rows that filters bring together are compared exactly.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ from larder.llm.links import blocks, bucket_ties, components, local_roots
 from larder.llm.words import mix
 
 BLOCKS = 3
-# Rotations, and directions an average vector belongs to under each.  Of pairs with a
-# cosine of 0.93 about one in a thousand shares none; of closer ones fewer.
+# Rotations at least, and directions an average vector belongs to under each.
 ROTATIONS = 16
 MEAN_FILTERS = 10
+# The share of pairs just close enough to link that may have no direction in common; of closer ones fewer have none.
+MISSED = 1e-3
 BLOCK_ROWS = 1024
 
 
@@ -37,7 +38,7 @@ def codewords(vectors: int) -> int:
     return max(64, round((2000 * vectors) ** (1 / BLOCKS)))
 
 
-@lru_cache(maxsize=2 * ROTATIONS)
+@lru_cache(maxsize=4 * ROTATIONS)
 def code(dimension: int, words: int, rotation: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """A random rotation and the codewords of each block."""
     rng = np.random.default_rng(rotation)
@@ -78,13 +79,47 @@ def filters(vectors: np.ndarray, words: int, rotation: int) -> tuple[np.ndarray,
     return row, number
 
 
+def pairs_at(cosine: float, n: int, dimension: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, and for each another one at this cosine."""
+    x, away = np.random.default_rng(seed).standard_normal((2, n, dimension))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)
+    y = cosine * x + np.sqrt(1 - cosine**2) * away
+    return x, y / np.linalg.norm(y, axis=1, keepdims=True)
+
+
+def meeting(x: np.ndarray, y: np.ndarray, words: int, rotation: int) -> np.ndarray:
+    """Which rows of ``x`` share a filter of the rotation with the same row of ``y``."""
+    a, b = (set(zip(*map(np.ndarray.tolist, filters(v, words, rotation)))) for v in (x, y))
+    met = np.zeros(len(x), bool)
+    met[[row for row, _ in a & b]] = True
+    return met
+
+
+@lru_cache(maxsize=8)
+def rotations(dimension: int, words: int, cosine: float) -> int:
+    """Rotations after which at most ``MISSED`` of the pairs at this cosine share no filter, judged by trial pairs.
+
+    Vectors of fewer than 16 components get the least number: few of them have
+    filters at all, and more rotations would hardly help.
+    """
+    if dimension < 16:
+        return ROTATIONS
+    trials = 1024
+    x, y = pairs_at(cosine, trials, dimension, ROTATIONS)
+    met = np.mean([meeting(x[k : k + 128], y[k : k + 128], words, k // 128) for k in range(0, trials, 128)])
+    met = min(max(met - np.sqrt(met * (1 - met) / trials), 1 / trials), 1 - MISSED)  # less the trial's own error
+    return max(ROTATIONS, int(np.ceil(np.log(MISSED) / np.log(1 - met))))
+
+
 def unit_vectors(column: pd.Series) -> np.ndarray:
     x = np.array(column.tolist(), np.float64)
     x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def filter_rows(vectors: DataFrame, words: int) -> DataFrame:
+def filter_rows(vectors: DataFrame, words: int, cosine: float) -> DataFrame:
     """(bucket, id): a row for every filter of every vector of (id, label, size, vector), apart by label and size."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,7 +128,7 @@ def filter_rows(vectors: DataFrame, words: int) -> DataFrame:
                 for k in range(0, len(same), 128):
                     part = same.iloc[k : k + 128]
                     unit, ids = unit_vectors(part["vector"]), part["id"].to_numpy()
-                    for rotation in range(ROTATIONS):
+                    for rotation in range(rotations(unit.shape[1], words, cosine)):
                         row, number = filters(unit, words, rotation)
                         yield pd.DataFrame({"bucket": mix(number.astype(np.uint64) + np.uint64(int(kind) % (1 << 64))).view(np.int64), "id": ids[row]})
 
@@ -119,7 +154,7 @@ def linked_vectors(table: DataFrame, threshold: float = 0.93) -> DataFrame:
         rows.where("same IS NOT NULL").groupBy("same")
         .agg(F.min("vec_id").alias("low"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
         .withColumn("id", F.xxhash64("same")).withColumn("size", F.size("vector")))
-    found = saved(filter_rows(classes.select("id", "label", "size", "vector"), codewords(classes.count())))
+    found = saved(filter_rows(classes.select("id", "label", "size", "vector"), codewords(classes.count()), threshold))
     groups = components(bucket_ties(found, ["bucket"]))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:

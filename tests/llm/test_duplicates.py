@@ -101,3 +101,13 @@ def test_vector_filters_find_pairs_at_the_limit():
         a, b = (set(zip(*map(np.ndarray.tolist, vector_dedup.filters(v, 271, rotation)))) for v in (x, y))
         found |= {row for row, _ in a & b}
     assert len(found) >= 0.99 * len(x)
+
+
+def test_vector_filters_miss_no_more_pairs_in_large_tables():
+    words = vector_dedup.codewords(100_000_000)
+    assert words == 5848
+    x, y = vector_dedup.pairs_at(0.93, 3000, 64, seed=7)
+    for rotation in range(vector_dedup.rotations(64, words, 0.93)):
+        met = np.concatenate([vector_dedup.meeting(x[k : k + 128], y[k : k + 128], words, rotation) for k in range(0, len(x), 128)])
+        x, y = x[~met], y[~met]
+    assert len(x) <= 6

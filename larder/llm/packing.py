@@ -106,7 +106,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_i
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(vocabulary).encode_all
+        words = encoder(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         waiting, tokens = [], 0
@@ -126,7 +126,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_i
         for batch in batches:
             for k in range(0, len(batch), 500):
                 part, full = batch.iloc[k : k + 500], []
-                for doc_id, ids in zip(part["doc_id"], encode([t or "" for t in part["text"]])):
+                for doc_id, ids in zip(part["doc_id"], words.encode_all([t or "" for t in part["text"]])):
                     doc_id = None if pd.isna(doc_id) else int(doc_id)
                     for piece in pieces(doc_id, ids + end, capacity):
                         if piece[2] == capacity:
@@ -139,6 +139,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_i
                             waiting, tokens = [], 0
                 if full:
                     yield placed(full, np.arange(len(full)))
+        words.forget()
         if waiting:
             yield packed(waiting)
 

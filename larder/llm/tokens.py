@@ -1,7 +1,7 @@
 """Token ids of whole texts, for tokenizers that drop white space.
 
-Such a tokenizer treats every word alone, so each worker encodes a word once
-and looks it up from then on.
+Such a tokenizer treats every word alone, so a worker encodes a word once and
+looks it up while it keeps coming back.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-# Distinct words a worker remembers; beyond that it starts afresh, which costs time only.
-REMEMBERED_WORDS = 1_500_000
+# Memory for words a worker has seen lately, and as much again for those before; a forgotten word costs time only.
+REMEMBERED_BYTES = 64 << 20
+# What a remembered word takes beside its letters and ids.
+WORD_BYTES = 240
 # A character encoded between words to tell their ids apart; a word that holds it is encoded alone.
 BREAK = "\x01"
-# A mark that follows a letter at a word's end is a token of its own.
-MARKS = ".,"
+# Marks that follow a plain letter at a word's end are tokens apart from it.
+MARKS = ".,;:!?)*#$%&"
+LETTERS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
 def default_vocabulary() -> str:
@@ -32,20 +35,27 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.known: dict[str, bytes] = {"": b""}
+        self.forget()
         self.mark = self.ids(BREAK)
 
+    def forget(self) -> None:
+        """Give back the memory of all words."""
+        self.known: dict[str, bytes] = {"": b""}
+        self.before: dict[str, bytes] = {}
+        self.size = 0
+
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: set[str]) -> None:
-        """Encode words, those that end in a mark by way of the word without it."""
-        marked = [w for w in words if w[-1:] in MARKS and w[-2:-1].isalpha()]
-        words = words.difference(marked)
-        words |= {w[:-1] for w in marked if w[:-1] not in self.known} | {m for m in MARKS if m not in self.known}
-        self.encode(words)
+        """Encode words, those that end in marks by way of the word without them."""
         known = self.known
-        known.update({w: known[w[:-1]] + known[w[-1]] for w in marked})
+        cut = [(w, len(w.rstrip(MARKS))) for w in words if w[-1] in MARKS]
+        marked = [(w, w[:n], w[n:]) for w, n in cut if w[n - 1 : n] in LETTERS]
+        words = words.difference([w for w, _, _ in marked])
+        words.update([part for _, *parts in marked for part in parts if part not in known])
+        self.encode(words)
+        known.update({w: known[stem] + known[tail] for w, stem, tail in marked})
 
     def encode(self, words: set[str]) -> None:
         plain = [w for w in words if BREAK not in w]
@@ -66,11 +76,14 @@ class WordEncoder:
         texts = [t.lower() if t.isascii() and "<|" not in t else t for t in texts]
         split = [t.replace("\n", " ").split(" ") for t in texts]
         words = set().union(*split)
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {"": b""}, words - {""}
-        self.learn(new)
-        known = self.known
+        if self.size > REMEMBERED_BYTES:
+            self.known, self.before, self.size = {"": b""}, self.known, 0
+        known, before = self.known, self.before
+        new = words.difference(known)
+        self.size += sum(map(len, new)) + WORD_BYTES * len(new)
+        again = new.intersection(before)
+        known.update({w: before[w] for w in again})
+        self.learn(new - again)
         return [b"".join([known[w] for w in words]) for words in split]
 
 

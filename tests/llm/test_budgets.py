@@ -26,6 +26,16 @@ def test_remembered_words_give_the_tokenizers_ids(ids_of):
     assert got == [ids_of(t) for t in texts]
 
 
+def test_marks_after_any_letter_give_the_tokenizers_ids(ids_of):
+    letters = [chr(c) for c in range(0x3100) if chr(c).isalpha()]
+    texts = [f"x{c}. {c}{c}?! x{c},x {c}'s." for c in letters]
+    words = encoder(default_vocabulary())
+    got = [np.frombuffer(b, "<u4").tolist() for b in words.encode_all(texts)]
+    assert got == [ids_of(t) for t in texts]
+    words.forget()
+    assert words.encode_all(texts[:50]) == [np.array(ids, "<u4").tobytes() for ids in got[:50]]
+
+
 def test_packing_holds_every_token_once(odd_docs, no_docs, ids_of):
     rows = packing.pack_documents(odd_docs, default_vocabulary(), capacity=512).collect()
     windows = defaultdict(list)

@@ -17,6 +17,9 @@ SLICE_TEXTS = 1 << 15
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Everything in ASCII but letters and digits.
+MARKS = np.zeros(256, bool)
+MARKS[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -58,10 +61,10 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 class Texts:
     """The words of some texts: ``starts`` and ``ends`` in ``data``, and ``doc``, each word's text number.
 
-    A null text counts as empty.
+    ``space`` flags the bytes between words.  A null text counts as empty.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, space: np.ndarray = SPACE):
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         self.n = len(texts)
         _, offsets, data = texts.buffers()
@@ -70,7 +73,7 @@ class Texts:
         if lower:
             self.data = LOWER[self.data]
         self.offsets = at - at[0]
-        self.space = SPACE[self.data]
+        self.space = space[self.data]
         full = self.offsets[:-1][np.diff(self.offsets) > 0]
         before, after = np.ones(len(self.data), bool), np.ones(len(self.data), bool)
         before[1:], after[:-1] = self.space[:-1], self.space[1:]

@@ -6,7 +6,7 @@ drops the rare ones' occurrences by a semi-join, and merges each remaining
 occurrence with the one at the next place: two overlapping frequent phrases
 make a candidate that is one word longer.
 
-Occurrences are stored in slices of a few million words with a phrase list of
+Occurrences are stored in slices of a million words with a phrase list of
 their own.  Neighbouring places are always in one slice, so merging happens
 inside it; only its phrases with their counts are shuffled.
 """
@@ -19,17 +19,21 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.frames import corpus_table, sent_if_small
+from larder.llm.frames import corpus_table, saved, sent_if_small
 from larder.llm.words import Texts, slices
 from larder.session import work_dir
 
-SLICE_WORDS = 1 << 21
-# A slice's occurrences: the number of the phrase that starts at each place as 32-bit integers, -1 for none or a break.
-SLICE = "slice long, lang string, places binary, phrases array<struct<phrase: string, n: bigint>>"
+SLICE_WORDS = 1 << 20
+BATCH_ROWS = 1 << 16
+# One row per slice has its places, packed: the number of the phrase that starts at each, -1 for none or a break.
+# The slice's other rows list its phrases, each with its number and occurrences.  The row with the places
+# has a phrase no text holds, so that joins on the phrase deal these rows out too.
+SLICE = "slice long, lang string, places binary, number int, phrase string, n long"
 BREAKS = np.zeros(256, bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 APART = BREAKS.copy()
@@ -39,12 +43,24 @@ EXACT = "decimal(38,0)"
 RANK_PARTS = 64
 
 
-def slice_row(number: int, lang: str, places: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.Table:
-    listed = pa.StructArray.from_arrays([phrases.cast(pa.string()), pa.array(counts, pa.int64())], ["phrase", "n"])
+def packed(places: np.ndarray) -> bytes:
+    """32-bit integers compressed to a third: their first bytes, then their second ones and so on."""
+    return zstandard.ZstdCompressor(level=1).compress(places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
+def slice_rows(number: int, lang: str, places: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.Table:
+    rows = 1 + len(phrases)
     return pa.table({
-        "slice": pa.array([number], pa.int64()), "lang": pa.array([lang], pa.string()),
-        "places": pa.array([places.astype("<i4").tobytes()], pa.binary()),
-        "phrases": pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), listed)})
+        "slice": pa.repeat(pa.scalar(number, pa.int64()), rows), "lang": pa.repeat(pa.scalar(lang, pa.string()), rows),
+        "places": pa.chunked_array([[packed(places)], pa.nulls(rows - 1, pa.binary())], pa.binary()),
+        "number": pa.array(np.arange(-1, rows - 1), pa.int32()),
+        "phrase": pa.chunked_array([[f"\t{number}"], phrases.cast(pa.string())], pa.string()),
+        "n": pa.array(np.insert(counts, 0, counts.sum()), pa.int64())})
 
 
 class Words:
@@ -66,9 +82,9 @@ class Words:
         self.hashes += [np.insert(hashes, cut, 0), np.zeros(1, np.uint64)]
         return len(hashes)
 
-    def row(self, number: int, lang: str) -> pa.Table:
+    def rows(self, number: int, lang: str) -> pa.Table:
         distinct, places, counts = np.unique(np.concatenate(self.hashes), return_inverse=True, return_counts=True)
-        return slice_row(number, lang, places - 1, pa.array([self.spelled[w] for w in distinct[1:].tolist()], pa.string()), counts[1:])
+        return slice_rows(number, lang, places - 1, pa.array([self.spelled[w] for w in distinct[1:].tolist()], pa.string()), counts[1:])
 
 
 def word_slices(docs: DataFrame) -> DataFrame:
@@ -82,11 +98,11 @@ def word_slices(docs: DataFrame) -> DataFrame:
                     total += langs.setdefault(lang.as_py(), Words()).add(part)
                     if total >= SLICE_WORDS:
                         for name, words in langs.items():
-                            yield from words.row(number, name).to_batches()
+                            yield from words.rows(number, name).to_batches(BATCH_ROWS)
                             number += 1
                         total, langs = 0, {}
         for name, words in langs.items():
-            yield from words.row(number, name).to_batches()
+            yield from words.rows(number, name).to_batches(BATCH_ROWS)
             number += 1
 
     return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, SLICE)
@@ -95,8 +111,8 @@ def word_slices(docs: DataFrame) -> DataFrame:
 def merge_neighbours(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
     """One slice's occurrences of phrases a word longer, from those of its ``frequent`` ones."""
     if not len(occurrences) or not len(frequent):
-        return slice_row(0, "", np.zeros(0), pa.array([], pa.string()), np.zeros(0)).slice(0, 0)
-    places = np.frombuffer(occurrences["places"][0].as_buffer(), "<i4")
+        return slice_rows(0, "", np.zeros(0), pa.array([], pa.string()), np.zeros(0)).slice(0, 0)
+    places = unpacked(occurrences["places"][0].as_py())
     rank = np.full(int(places.max()) + 2, -1, np.int64)  # the last one stands for -1
     rank[frequent["number"].to_numpy()] = np.arange(len(frequent))
     known = rank[places]
@@ -107,29 +123,31 @@ def merge_neighbours(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
     phrases = frequent["phrase"].combine_chunks()
     last = pc.replace_substring_regex(phrases, "^.* ", "")
     joined = pc.binary_join_element_wise(phrases.take(pa.array(pairs // len(frequent))), last.take(pa.array(pairs % len(frequent))), " ")
-    return slice_row(occurrences["slice"][0].as_py(), occurrences["lang"][0].as_py(), longer, joined, counts)
+    return slice_rows(occurrences["slice"][0].as_py(), occurrences["lang"][0].as_py(), longer, joined, counts)
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
-    """(lang, phrase, words, f) of all phrases with ``f`` >= ``least`` occurrences, and (lang, n), each language's words."""
+    """(lang, phrase, f, words) of all phrases with ``f`` >= ``least`` occurrences, and (lang, n), each language's words.
+
+    A round makes its phrases twice, to count them and to keep the frequent
+    ones, as storing all of them would take several times the space of the texts.
+    They are told apart by 64-bit hashes.
+    """
     spark = docs.sparkSession
     folder, counted, occurrences = work_dir(spark, "phrases"), [], word_slices(docs)
     for words in range(1, longest + 1):
-        occurrences.write.parquet(f"{folder}/occurrences-{words}")
-        occurrences = spark.read.schema(SLICE).parquet(f"{folder}/occurrences-{words}")
-        # Dealt out once, for the totals and for the semi-join; a phrase has one row per slice.
-        listed = occurrences.select("slice", "lang", F.posexplode("phrases").alias("number", "p"))
-        listed = listed.select("slice", "lang", "number", "p.phrase", "p.n").repartition("lang", "phrase")
-        totals = listed.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-        listed.drop("n").join(totals, ["lang", "phrase"]).write.parquet(f"{folder}/frequent-{words}")
-        frequent = spark.read.schema("lang string, phrase string, slice long, number int, f long").parquet(f"{folder}/frequent-{words}")
+        occurrences = occurrences.withColumn("key", F.xxhash64("lang", "phrase"))
+        totals = saved(occurrences.where("places IS NULL").groupBy("key").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
+        kept = occurrences.join(sent_if_small(totals), "key", "left").where("places IS NOT NULL OR f IS NOT NULL")
+        kept.drop("key").write.parquet(f"{folder}/{words}")
+        kept = spark.read.schema(f"{SLICE}, f long").parquet(f"{folder}/{words}")
+        places, frequent = kept.where("places IS NOT NULL"), kept.where("places IS NULL")
         counted.append(frequent.groupBy("lang", "phrase").agg(F.first("f").alias("f")).withColumn("words", F.lit(words)))
         if words == 1:
-            sizes = occurrences.groupBy("lang").agg(F.sum(F.aggregate("phrases", F.lit(0).cast("long"), lambda s, p: s + p["n"])).alias("n"))
-        occurrences = (
-            occurrences.select("slice", "lang", "places").groupBy("slice")
-            .cogroup(frequent.select("slice", "number", "phrase").groupBy("slice")).applyInArrow(merge_neighbours, SLICE))
-    return reduce(DataFrame.unionByName, counted), sizes
+            sizes = places.groupBy("lang").agg(F.sum("n").alias("n"))
+        occurrences = places.select("slice", "lang", "places").groupBy("slice").cogroup(
+            frequent.select("slice", "number", "phrase").groupBy("slice")).applyInArrow(merge_neighbours, SLICE)
+    return saved(reduce(DataFrame.unionByName, counted)), sizes
 
 
 def part_of(words: str, start: Column | int, length: Column | int) -> Column:
@@ -150,9 +168,6 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, covered: in
     the phrase's bytes.
     """
     counted, sizes = frequent_phrases(docs, least, longest)
-    folder = work_dir(docs.sparkSession, "phrase-counts")
-    counted.write.parquet(folder)
-    counted = docs.sparkSession.read.schema("lang string, phrase string, f long, words int").parquet(folder)
     phrases = counted.where("words > 1").select("lang", "phrase", F.col("f").alias("a"), "words", F.split("phrase", " ").alias("w"))
     parts = counted.select(F.col("lang").alias("_lang"), F.col("phrase").alias("part"), "f")
 

@@ -58,25 +58,35 @@ WHERE rn > 1 AND old_cook_time IS DISTINCT FROM cookTime
 def merge_days(
     dump: DataFrame, table: str, schema: str, day: date, merge: Callable[[DataFrame, DataFrame | None], DataFrame]
 ) -> None:
-    """Bring the table at ``table`` up to dump day ``day`` with the dump rows it has not seen.
+    """Bring the table at ``table`` up to dump day ``day`` with the dump files it has not seen.
 
     Each run writes one ``as_of=<day>`` folder from the folder before it and
-    the dump days since, so its cost does not grow with the archive's age and
-    a repeated day gives the same table.  ``merge`` takes the new dump rows
-    and the earlier folder's rows (None at first).  A day before the latest
-    one is refused: later folders were built on what it held.
+    the files since, so a repeated day gives the same table.  The files merged
+    so far are listed beside the table; of older rows only the file is looked at.  Recipes in a file that comes late, for a day already
+    merged, are built anew from all their dump rows; all others are not read
+    again.  ``merge`` takes dump rows and the earlier folder's rows (None at
+    first).  A day before the latest one is refused: later folders were built
+    on what it held.
     """
-    spark, day_column = dump.sparkSession, F.col("dump_date")
-    rows, earlier = dump.where(day_column <= F.lit(day)), None
+    spark, day_column, listed = dump.sparkSession, F.col("dump_date"), f"{table.rstrip('/')}-files"
+    dump = dump.where(day_column <= F.lit(day))
+    rows, earlier, before, new = dump, None, None, dump.select("file_id").distinct()
     if path_exists(spark, table):
         stored = read_table(spark, table, "parquet", schema=f"{schema}, as_of DATE")
         before, latest = stored.agg(F.max(F.when(F.col("as_of") < F.lit(day), F.col("as_of"))), F.max("as_of")).first()
         if latest and latest > day:
             raise ValueError(f"{table} already holds {latest}; build a new table to correct {day}")
         if before:
-            rows = rows.where(day_column > F.lit(before))
+            merged = read_table(spark, listed, "parquet", schema="file_id BIGINT, as_of DATE").where(F.col("as_of") <= F.lit(before))
+            rows = dump.join(merged.select("file_id").distinct(), "file_id", "left_anti")
             earlier = read_table(spark, f"{table}/as_of={before}", "parquet", schema=schema)
+            new = rows.select("file_id").distinct()
+            late = rows.where((day_column <= F.lit(before)) & F.col("url").isNotNull()).select("url").distinct()
+            if not late.isEmpty():
+                rows = rows.join(late, "url", "left_anti").unionByName(dump.join(late, "url", "left_semi"))
+                earlier = earlier.join(late, "url", "left_anti")
     write_table(merge(rows, earlier), f"{table}/as_of={day}", format="parquet", mode="overwrite")
+    write_table(new, f"{listed}/as_of={day}", format="parquet", mode="overwrite", source=f"{listed}/as_of={before}")
 
 
 def last_two_days(dump: DataFrame) -> list[date]:
@@ -132,10 +142,16 @@ def merge_history(dump: DataFrame, table: str, day: date) -> None:
 
 
 def stored_history(spark: SparkSession, table: str) -> DataFrame:
-    """The history kept by :func:`merge_history`: all closed versions, and the open ones of the latest day."""
+    """The history kept by :func:`merge_history`: all closed versions, and the open ones of the latest day.
+
+    A recipe built anew after a late file starts again at version 1, which
+    replaces what earlier days' folders say about it.
+    """
     stored = read_table(spark, table, "parquet", schema=f"{HISTORY_SCHEMA}, as_of DATE")
     latest = stored.agg(F.max("as_of")).first()[0]
-    return with_validity(stored.where(F.col("valid_to").isNotNull() | (F.col("as_of") == F.lit(latest))))
+    begun = stored.where("version = 1").groupBy("url").agg(F.max("as_of").alias("begun"))
+    rows = stored.where(F.col("valid_to").isNotNull() | (F.col("as_of") == F.lit(latest))).join(begun, "url")
+    return with_validity(rows.where(F.col("as_of") >= F.col("begun")))
 
 
 def recipe_version_history(spark: SparkSession, root: str) -> DataFrame:

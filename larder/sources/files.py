@@ -44,9 +44,30 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(jpath).toString()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it takes it."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _file_system(spark, path)
+    return fs.exists(jpath)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly in ``folder``."""
+    fs, jpath = _file_system(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Move a file or folder to a name that is not taken yet; missing folders above it are made."""
+    fs, source = _file_system(spark, path)
+    _, target = _file_system(spark, to)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise OSError(f"cannot move {path} to {to}")
 
 
 def lies_under(path: str, folder: str) -> bool:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import diff, duckdb_connection
 
-from larder.plans import catalog, dump_quality, durations, feed, history, io_jobs, recipes
+from larder.plans import catalog, change_effects, dump_quality, durations, feed, history, io_jobs, late_files, pairings, recipes, trends
 from larder.streaming import feed_stream
 
 # (job, expected-result SQL); the job reads the tables, DuckDB runs the SQL on them.
@@ -73,6 +73,11 @@ CASES = [
     (feed.feed_only_recipes, feed.FEED_ONLY_RECIPES_SQL),
     (feed.dump_feed_url_sets, feed.DUMP_FEED_URL_SETS_SQL),
     (feed.dump_line_prior_changes, feed.DUMP_LINE_PRIOR_CHANGES_SQL),
+    (change_effects.feed_change_effects, change_effects.FEED_CHANGE_EFFECTS_SQL),
+    (trends.archive_difficulty_trend, trends.ARCHIVE_DIFFICULTY_TREND_SQL),
+    (trends.keyword_share_trend, trends.KEYWORD_SHARE_TREND_SQL),
+    (late_files.late_file_catch_up, late_files.LATE_FILE_CATCH_UP_SQL),
+    (pairings.ingredient_pairings, pairings.INGREDIENT_PAIRINGS_SQL),
     (io_jobs.dump_format_roundtrip, io_jobs.DUMP_FORMAT_ROUNDTRIP_SQL),
     (io_jobs.dump_write_modes, io_jobs.DUMP_WRITE_MODES_SQL),
     (io_jobs.feed_day_range_read, io_jobs.FEED_DAY_RANGE_READ_SQL),

@@ -126,3 +126,12 @@ def test_streamed_sessions_equal_the_batch_ones(spark, tmp_path):
         want = feed.edit_sessions(everything).select(*streamed.columns).collect()
         assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, want))
     assert sorted(r.changes for r in want) == [1, 2, 3]
+
+
+def test_outputs_can_be_read_after_bad_messages_only(spark, tmp_path):
+    landing, paths = str(tmp_path / "landing"), fs.FeedStreamPaths.under(str(tmp_path / "out"))
+    land(spark, landing, [made_up(1, "broken"), made_up(2, "")])
+    fs.run_feed_stream(spark, landing, paths)
+    assert fs.dead_letters(spark, paths).count() == 2
+    for empty in (fs.ingested_changes, fs.hourly_counts, fs.recipe_state):
+        assert empty(spark, paths).collect() == []

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.frames import corpus_table, saved, sent_if_small
+from larder.llm.frames import corpus_table, fresh_name, saved, sent_if_small
 from larder.llm.links import blocks, bucket_ties, components, local_roots
 from larder.llm.words import BASE, Texts, mix, powers, slices
 
@@ -211,10 +211,10 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         ids = block["id"].to_numpy()
         return pd.DataFrame({"a": ids, "b": ids[local_roots(similar(block["text"].tolist(), factor.value, threshold))]})
 
-    wanted = groups.join(classes, "id").select("id", F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash"))
+    wanted = saved(groups.join(classes, "id").select("id", F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash")))
     hashed = docs.select("doc_id", text_hash, "text")
     same = hashed["doc_id"].eqNullSafe(wanted["doc_id"]) & (hashed["text_hash"] == wanted["text_hash"])
-    texts = hashed.join(wanted, same).dropDuplicates(["id"]).select("id", "text")
+    texts = hashed.join(sent_if_small(wanted), same).dropDuplicates(["id"]).select("id", "text")
     links = blocks(groups, BLOCK_ROWS).join(texts, "id").groupBy("component", "x", "y").applyInPandas(compare, "a long, b long")
     joined = saved(components(links))
     members = classes.select("id", "first").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -228,13 +228,18 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def keep_one_copy(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of each group of near copies, with its columns as they came; repeated rows go too."""
-    key = "_text_hash"
-    while key in docs.columns:
-        key += "_"
-    kept = near_copies(docs.select("doc_id", "text"), threshold).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    hashed = docs.withColumn(key, F.xxhash64("text"))
-    same = hashed["doc_id"].eqNullSafe(kept["_id"]) & (hashed[key] == kept["_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)
+    key = fresh_name(docs, "_text_hash")
+    kept = near_copies(docs.select("doc_id", "text"), threshold).where("kept").groupBy("doc_id", "text_hash").agg(F.count("*").alias("rows"))
+    kept, hashed = saved(kept), docs.withColumn(key, F.xxhash64("text"))
+
+    def found(wanted: DataFrame) -> DataFrame:
+        wanted = wanted.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        same = hashed["doc_id"].eqNullSafe(wanted["_id"]) & (hashed[key] == wanted["_hash"])
+        return hashed.join(sent_if_small(wanted), same, "left_semi")
+
+    # Only the texts of repeated rows are shuffled.
+    repeated = found(kept.where("rows > 1")).dropDuplicates(["doc_id", key])
+    return found(kept.where("rows = 1")).unionByName(repeated).drop(key)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

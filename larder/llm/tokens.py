@@ -43,6 +43,7 @@ class WordEncoder:
         self.known: dict[str, bytes] = {"": b""}
         self.before: dict[str, bytes] = {}
         self.size = 0
+        pa.default_memory_pool().release_unused()
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")

@@ -56,6 +56,8 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = min(start + SLICE_TEXTS, max(start + 1, int(np.searchsorted(ends, done + limit, "right"))))
         yield texts.slice(start, stop - start)
         start = stop
+    # Arrow keeps freed memory for itself, and several workers share an executor's.
+    pa.default_memory_pool().release_unused()
 
 
 class Texts:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.frames import corpus_table
+from larder.llm.words import slices
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -140,7 +141,8 @@ def masked(text: str) -> str:
 
 
 def mask_batch(texts: pa.Array) -> pa.Array:
-    return pa.array([None if t.as_py() is None else masked(t.as_py()) for t in texts], pa.string())
+    parts = [pa.array([None if t is None else masked(t) for t in part.to_pylist()], pa.string()) for part in slices(texts)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
 
 def mask_documents(docs: DataFrame) -> DataFrame:

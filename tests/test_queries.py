@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import diff, duckdb_connection
 
-from larder.plans import catalog, change_effects, dump_quality, durations, feed, history, io_jobs, late_files, pairings, recipes, trends
+from larder.plans import catalog, change_effects, dump_quality, durations, feed, history, io_jobs, late_files, pairings, recipes, scorecards, trends
 from larder.streaming import feed_stream
 
 # (job, expected-result SQL); the job reads the tables, DuckDB runs the SQL on them.
@@ -78,6 +78,8 @@ CASES = [
     (trends.keyword_share_trend, trends.KEYWORD_SHARE_TREND_SQL),
     (late_files.late_file_catch_up, late_files.LATE_FILE_CATCH_UP_SQL),
     (pairings.ingredient_pairings, pairings.INGREDIENT_PAIRINGS_SQL),
+    (scorecards.delivery_scorecard, scorecards.DELIVERY_SCORECARD_SQL),
+    (scorecards.recipe_gap_combinations, scorecards.RECIPE_GAP_COMBINATIONS_SQL),
     (io_jobs.dump_format_roundtrip, io_jobs.DUMP_FORMAT_ROUNDTRIP_SQL),
     (io_jobs.dump_write_modes, io_jobs.DUMP_WRITE_MODES_SQL),
     (io_jobs.feed_day_range_read, io_jobs.FEED_DAY_RANGE_READ_SQL),

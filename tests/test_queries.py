@@ -117,6 +117,14 @@ def test_csv_roundtrip_keeps_rows(spark, data_dir, connections):
     assert diff(_blank_to_null(got), _blank_to_null(want)) == []
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_exported_facts_keep_their_types(spark, data_dir, connections, dataset):
+    got = io_jobs.recipe_facts_export(spark, f"{data_dir}/{dataset}")
+    want = connections[dataset].execute(io_jobs.RECIPE_FACTS_EXPORT_SQL).fetchall()
+    assert diff(_blank_to_null(got.collect()), _blank_to_null(want)) == []
+    assert len({f.dataType.typeName() for f in got.schema}) == 7
+
+
 def test_sketches_stay_within_their_bounds(spark, data_dir, connections):
     root = f"{data_dir}/sf0.01"
     exact = dict(connections["sf0.01"].execute(

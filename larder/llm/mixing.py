@@ -3,9 +3,10 @@
 The mix holds a share of all words; each source's part follows its weight, but
 no source repeats more than a few times.  A source's budget is met by whole
 passes over it plus a subset of its documents.  That subset is chosen by
-length alone: documents are counted by exact length, the same share of every
-length is taken, and a bounded knapsack over the remaining counts fills the
-rest of the budget to the word.  Which documents of a length are taken is
+length alone: documents are counted by exact length, near the same share of
+every length is taken, and a bounded knapsack over the remaining counts fills
+the rest of the budget to the word.  That rest is a few times the longest
+document, however large the budget is.  Which documents of a length are taken is
 drawn from a seed.
 """
 
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from larder.llm.frames import corpus_table, fresh_name, ranked, saved, sent_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Above this many words the rest of a budget is first filled greedily, so that the table of sums stays small.
-TABLE_WORDS = 1 << 17
+# What the knapsack fills of a budget, as a multiple of the longest document: enough room for many combinations.
+REST_LENGTHS = 4
 
 
 def source_targets(sizes: Sequence[float], weights: Sequence[float], share: float, limit: float) -> list[float]:
@@ -45,36 +46,53 @@ def source_targets(sizes: Sequence[float], weights: Sequence[float], share: floa
     return targets.tolist()
 
 
-def fill_exactly(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def even_share(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """Documents of each length, the same share of every length up to rounding.
+
+    What rounding leaves of one length is due from the next shorter ones, so
+    all together stay below ``budget`` by less than the longest document.
+    """
+    total, taken, seen, words = int(lengths @ counts), np.zeros(len(lengths), np.int64), 0, 0
+    for k in np.argsort(-lengths).tolist():
+        size, n = int(lengths[k]), int(counts[k])
+        seen += size * n
+        taken[k] = min(n, (budget * seen // total - words) // size)
+        words += size * int(taken[k])
+    return taken
+
+
+def knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length come closest to ``budget`` words without passing it.
 
-    A bounded knapsack: bit ``s`` of ``sums`` says that some choice so far has
-    ``s`` words.  Counts are split into powers of two, so each length costs a
-    few shifts.  It ends as soon as the budget itself can be reached.
+    Bit ``s`` of ``sums`` says that some choice so far has ``s`` words.  Counts
+    are split into powers of two, so each length costs a few shifts.  It ends
+    as soon as the budget itself can be reached.
     """
-    taken = [0] * len(lengths)
-    order = np.argsort(-lengths).tolist()
-    # Plain integers, as the sums below have far more than 64 bits.
-    lengths, counts = lengths.tolist(), counts.tolist()
-    for k in order:
-        if budget <= TABLE_WORDS:
-            break
-        taken[k] = min(counts[k], (budget - TABLE_WORDS // 2) // lengths[k])
-        budget -= taken[k] * lengths[k]
+    taken = np.zeros(len(lengths), np.int64)
     sums, steps, keep = 1, [], (1 << (budget + 1)) - 1
-    for k in order:
-        free, size = min(counts[k] - taken[k], budget // lengths[k]), 1
+    for k in np.argsort(-lengths).tolist():
+        # Plain integers, as the sums have far more than 64 bits.
+        length = int(lengths[k])
+        free, size = min(int(counts[k]), budget // length), 1
         while free > 0 and not sums >> budget & 1:
             n = min(size, free)
             steps.append((k, n, sums))
-            sums |= sums << (n * lengths[k]) & keep
+            sums |= sums << (n * length) & keep
             free, size = free - n, 2 * size
     reached = sums.bit_length() - 1
     for k, n, before in reversed(steps):
         if not before >> reached & 1:
             taken[k] += n
-            reached -= n * lengths[k]
-    return np.array(taken, np.int64)
+            reached -= n * int(lengths[k])
+    return taken
+
+
+def fill_exactly(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """Documents of each length that fill ``budget`` words: an even share of all lengths, and a knapsack for the rest."""
+    if not len(lengths):
+        return np.zeros(0, np.int64)
+    share = even_share(lengths, counts, max(0, budget - REST_LENGTHS * int(lengths.max())))
+    return share + knapsack(lengths, counts - share, budget - int(lengths @ share))
 
 
 def choose_counts(lengths: pd.DataFrame) -> pd.DataFrame:
@@ -84,10 +102,9 @@ def choose_counts(lengths: pd.DataFrame) -> pd.DataFrame:
     target = int(lengths["target"].iloc[0])
     passes = target // total if total else 0
     budget = target - passes * total
-    share = budget / total if total else 0
-    extra = np.floor(n * share).astype(np.int64)
+    extra = np.floor(n * (budget / total if total else 0)).astype(np.int64)
     worth = size > 0
-    extra[worth] += fill_exactly(size[worth], (n - extra)[worth], budget - int((size * extra).sum()))
+    extra[worth] = fill_exactly(size[worth], n[worth], budget)
     return lengths.assign(passes=passes, extra=extra)[["source", "size", "passes", "extra"]]
 
 
@@ -97,14 +114,14 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     Returns ``docs`` with its columns as they came plus the structure
     ``_mix`` (size, times), and the sources with their size and target.
     Sources are weighted in code point order, ``weights`` repeating, null
-    last.  A null text has no words.  Rows that repeat a doc_id are drawn
-    together, which can pass the budget by their words.  Only per-source totals
+    last.  A null text has no words.  Rows that repeat both doc_id and text are
+    drawn together, which can pass the budget by their words.  Only per-source totals
     reach the driver: as many rows as the weights describe.
     """
     spark = docs.sparkSession
     name = fresh_name(docs, "_mix")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    draw = F.xxhash64("doc_id", F.lit(seed))
+    draw = F.xxhash64("doc_id", "text", F.lit(seed))
     rows = saved(docs.select("source", size.alias("size"), draw.alias("draw")))
     lengths = saved(rows.groupBy("source", "size").agg(F.count("*").alias("docs")))
     totals = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size")).collect()

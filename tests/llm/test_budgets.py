@@ -123,3 +123,20 @@ def test_large_budgets_are_filled_to_the_word():
     for budget in (0, 1, 99_999, 7_654_321):
         taken = mixing.fill_exactly(lengths, counts, budget)
         assert (taken <= counts).all() and taken @ lengths == budget
+
+
+def test_every_length_gives_near_the_same_share():
+    rng = np.random.default_rng(4)
+    lengths, counts = np.arange(1, 5000), rng.integers(0, 60, 4999)
+    for share in (0.1, 0.5, 0.93):
+        budget = int(share * (lengths @ counts))
+        taken = mixing.fill_exactly(lengths, counts, budget)
+        assert taken @ lengths == budget and (taken <= counts).all()
+        assert np.abs(np.add.reduceat(taken - share * counts, np.arange(0, 4999, 500))).max() < 30
+
+
+def test_documents_without_id_are_drawn_one_by_one(spark):
+    rows = [(None if k % 2 else k, " ".join([f"w{k}"] * 20), "s") for k in range(1000)]
+    taken, sources = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.75)
+    assert sources.first().target == 15_000
+    assert sum(r._mix.size * r._mix.times for r in taken.collect()) == 15_000

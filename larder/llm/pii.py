@@ -4,13 +4,18 @@ Four kinds are always kept once their own rule holds: e-mail addresses, IPv4
 addresses, card numbers (Luhn) and international phone numbers.  Account
 numbers (IBAN, remainder modulo 97), national ids, local phone numbers and
 secret keys start with a score of their kind; a valid checksum and telling
-words just before them add to it, and they count from ``ACCEPT`` on.
+words just before them add to it, and they count from ``ACCEPT`` on.  Keys whose form
+names their issuer, private key blocks and signed tokens are secrets without
+further evidence; a value assigned to a password or key is one if it looks random.
 """
 
 from __future__ import annotations
 
+import binascii
 import hashlib
+import json
 import re
+from base64 import urlsafe_b64decode
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
@@ -39,6 +44,25 @@ SCORED = {
     "secret": (re.compile(r"(?<![0-9A-Za-z])[0-9a-f]{32,128}(?![0-9A-Za-z])"), 0.2, ("token", "key", "secret", "password")),
 }
 KINDS = (*BASE_KINDS, *SCORED)
+# Access keys of common services, by the prefix each gives them.
+ISSUED_KEY = re.compile(
+    r"(?<![0-9A-Za-z_-])(?:"
+    r"(?:AKIA|ASIA)[0-9A-Z]{16}"
+    r"|AIza[0-9A-Za-z_-]{35}"
+    r"|gh[opsur]_[0-9A-Za-z]{36,255}"
+    r"|github_pat_[0-9A-Za-z_]{22,255}"
+    r"|glpat-[0-9A-Za-z_-]{20,64}"
+    r"|hf_[0-9A-Za-z]{30,64}"
+    r"|npm_[0-9A-Za-z]{36}"
+    r"|[prs]k_(?:live|test)_[0-9A-Za-z]{16,255}"
+    r"|sk-[0-9A-Za-z_-]{20,255}"
+    r"|xox[abeoprs]-[0-9A-Za-z-]{10,255}"
+    r")(?![0-9A-Za-z_-])")
+PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END (?:[A-Z]+ ){0,3}PRIVATE KEY-----")
+SIGNED_TOKEN = re.compile(r"(?<![0-9A-Za-z_-])(eyJ[0-9A-Za-z_-]++)\.[0-9A-Za-z_-]++\.[0-9A-Za-z_-]++")
+ASSIGNED = re.compile(
+    r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private|secret|auth)[_\x20-]?key)[\"']?\x20?[:=]{1,2}\x20?[\"']?"
+    r"([^\s\"'<>,;]{8,256})(?![^\s\"'<>,;])")
 Span = tuple[int, int, str]
 
 
@@ -84,15 +108,44 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def signed(header: str) -> bool:
+    """TRUE if a token's first part holds a JSON object that names the algorithm of its signature."""
+    try:
+        return "alg" in json.loads(urlsafe_b64decode(header + "=" * (-len(header) % 4)))
+    except (binascii.Error, ValueError, TypeError, RecursionError):
+        return False
+
+
+def looks_random(value: str) -> bool:
+    """TRUE for values with digits and letters, most characters different from each other up to a length of 16."""
+    kinds = sum(any(test(c) for c in value) for test in (str.isdigit, str.islower, str.isupper))
+    return kinds > 1 and any(map(str.isdigit, value)) and len(set(value)) >= min(len(value), 16) // 2 + 1
+
+
+def secret_spans(text: str) -> list[Span]:
+    """Leftmost secrets that their form gives away, none inside another."""
+    found = [m.span() for m in ISSUED_KEY.finditer(text)]
+    found += [m.span() for m in PRIVATE_KEY.finditer(text)]
+    found += [m.span() for m in SIGNED_TOKEN.finditer(text) if signed(m[1])]
+    found += [m.span(1) for m in ASSIGNED.finditer(text) if looks_random(m[1])]
+    spans, reach = [], 0
+    for a, b in sorted(found, key=lambda s: (s[0], -s[1])):
+        if a >= reach:
+            spans.append((a, b, "secret"))
+            reach = b
+    return spans
+
+
 def scored_spans(text: str) -> list[Span]:
-    found = []
+    found = secret_spans(text)
+    taken = {(a, b) for a, b, _ in found}
     for kind, (pattern, score, words) in SCORED.items():
         for m in pattern.finditer(text):
             before = text[max(0, m.start() - CONTEXT_CHARS) : m.start()].lower()
             evidence = 0.4 * any(w in before for w in words)
             if kind == "iban":
                 evidence += 0.6 if mod97(m[0]) else -1
-            if score + evidence >= ACCEPT:
+            if score + evidence >= ACCEPT and m.span() not in taken:
                 found.append((*m.span(), kind))
     return found
 

@@ -7,7 +7,12 @@ whose inner product with it exceeds a limit.  These are listed without trying
 all directions: partial sums that cannot reach the limit any more are dropped
 block by block.  Some vectors exceed few directions by bad luck, so this is done
 under several rotations, more for larger tables, whose directions are narrower.
-Close vectors then share a direction almost surely, others hardly ever; all rows that filters bring together are compared exactly.
+Close vectors then share a direction almost surely, others hardly ever.
+
+Vectors that meet by chance are few in any one direction.  So small groups of
+vectors under a direction list their pairs, which are compared one by one, and
+only large groups, which close vectors form, are connected and then compared
+in blocks.  Nothing links before its cosine is known.
 """
 
 from __future__ import annotations
@@ -17,11 +22,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.frames import corpus_table, saved
-from larder.llm.links import blocks, bucket_ties, components, local_roots
+from larder.llm.links import blocks, components, local_roots
 from larder.llm.words import mix
 
 BLOCKS = 3
@@ -31,6 +37,10 @@ MEAN_FILTERS = 10
 # The share of pairs just close enough to link that may have no direction in common; of closer ones fewer have none.
 MISSED = 1e-3
 BLOCK_ROWS = 1024
+# Up to this many vectors of one direction are compared pair by pair.
+SMALL_GROUP = 8
+# Vectors of fewer components are compared with all of their label: caps miss links there, and links are many.
+FEW_COMPONENTS = 16
 
 
 def codewords(vectors: int) -> int:
@@ -99,13 +109,7 @@ def meeting(x: np.ndarray, y: np.ndarray, words: int, rotation: int) -> np.ndarr
 
 @lru_cache(maxsize=8)
 def rotations(dimension: int, words: int, cosine: float) -> int:
-    """Rotations after which at most ``MISSED`` of the pairs at this cosine share no filter, judged by trial pairs.
-
-    Vectors of fewer than 16 components get the least number: few of them have
-    filters at all, and more rotations would hardly help.
-    """
-    if dimension < 16:
-        return ROTATIONS
+    """Rotations after which at most ``MISSED`` of the pairs at this cosine share no filter, judged by trial pairs."""
     trials = 1024
     x, y = pairs_at(cosine, trials, dimension, ROTATIONS)
     met = np.mean([meeting(x[k : k + 128], y[k : k + 128], words, k // 128) for k in range(0, trials, 128)])
@@ -136,6 +140,58 @@ def filter_rows(vectors: DataFrame, words: int, cosine: float) -> DataFrame:
     return vectors.select("id", kind, "size", "vector").mapInPandas(run, "bucket long, id long")
 
 
+def meetings(found: DataFrame) -> DataFrame:
+    """(a, b, crowd): what to compare among the rows (bucket, id).
+
+    A bucket of at most ``SMALL_GROUP`` ids gives its pairs; a larger one, a
+    crowd, gives each id with the smallest.  Buckets are read in order, so that
+    a task holds a batch of rows and no whole bucket.
+    """
+
+    def pairs(bucket: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        start = np.searchsorted(bucket, bucket)
+        crowd = np.searchsorted(bucket, bucket, "right") - start > SMALL_GROUP
+        tied = np.flatnonzero(crowd & (ids != ids[start]))
+        a, b = [ids[start[tied]]], [ids[tied]]
+        for step in range(1, SMALL_GROUP):
+            near = np.flatnonzero((bucket[step:] == bucket[:-step]) & ~crowd[step:])
+            a.append(ids[near])
+            b.append(ids[near + step])
+        both = np.unique(np.rec.fromarrays([np.concatenate(a), np.concatenate(b), np.arange(sum(map(len, a))) < len(tied)]))
+        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(both[f])) for f in both.dtype.names], ["a", "b", "crowd"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, 0), np.int64)
+        for batch in batches:
+            rows = np.hstack([held, np.stack([c.to_numpy() for c in batch.columns])])
+            if rows.shape[1]:
+                last = int(np.searchsorted(rows[0], rows[0, -1]))
+                whole = rows.shape[1] if rows.shape[1] - last > SMALL_GROUP else last
+                yield pairs(*rows[:, :whole])
+                # Of a crowd that may go on, enough rows stay to know it for one.
+                held = rows[:, last : last + SMALL_GROUP + 1]
+        yield pairs(*held)
+
+    ordered = found.select("bucket", "id").repartition("bucket").sortWithinPartitions("bucket", "id")
+    return ordered.mapInArrow(run, "a long, b long, crowd boolean").distinct()
+
+
+def close_pairs(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, copies_a, copies_b): the pairs (a, b) of ``classes`` whose cosine reaches the threshold."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, same in batch.groupby("size"):
+                cosine = (unit_vectors(same["vector_a"]) * unit_vectors(same["vector_b"])).sum(axis=1)
+                yield same.loc[cosine >= threshold, ["a", "b", "copies_a", "copies_b"]]
+
+    for end in "ab":
+        side = classes.select(F.col("id").alias(end), "label", "size", F.col("copies").alias(f"copies_{end}"), F.col("vector").alias(f"vector_{end}"))
+        pairs = pairs.join(side, [end] if end == "a" else [end, "label", "size"])
+    rows = pairs.select("a", "b", "size", "copies_a", "copies_b", "vector_a", "vector_b")
+    return rows.mapInPandas(run, "a long, b long, copies_a long, copies_b long")
+
+
 def linked_vectors(table: DataFrame, threshold: float = 0.93) -> DataFrame:
     """One row per row of (vec_id, embedding, label): vec_id, n_links, component_id, kept.
 
@@ -144,6 +200,7 @@ def linked_vectors(table: DataFrame, threshold: float = 0.93) -> DataFrame:
     zero, or has null or non-finite components links with nothing.  Repeated
     rows are vectors of their own that link with each other.  Equal vectors are
     compared once and counted by their number, and dense groups in blocks.
+    Vectors of different sizes never link.
     """
     x = F.col("embedding").cast("array<double>")
     sound = F.size(x) > 0
@@ -154,8 +211,10 @@ def linked_vectors(table: DataFrame, threshold: float = 0.93) -> DataFrame:
         rows.where("same IS NOT NULL").groupBy("same")
         .agg(F.min("vec_id").alias("low"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector"))
         .withColumn("id", F.xxhash64("same")).withColumn("size", F.size("vector")))
-    found = saved(filter_rows(classes.select("id", "label", "size", "vector"), codewords(classes.count()), threshold))
-    groups = components(bucket_ties(found, ["bucket"]))
+    long = classes.where(F.col("size") >= FEW_COMPONENTS)
+    met = saved(meetings(filter_rows(long, codewords(classes.count()), threshold)))
+    short = classes.where(F.col("size") < FEW_COMPONENTS).select("id", F.xxhash64("label", "size").alias("component"))
+    groups = saved(components(met.where("crowd").select("a", "b")).unionByName(short))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         unit = unit_vectors(block["vector"])
@@ -168,7 +227,13 @@ def linked_vectors(table: DataFrame, threshold: float = 0.93) -> DataFrame:
         return pd.DataFrame({"id": ids, "root": ids[local_roots(linked)], "n": linked @ block["copies"].to_numpy()})
 
     dealt = blocks(groups, BLOCK_ROWS).join(classes.select("id", "label", "size", "copies", "vector"), "id")
-    links = saved(dealt.groupBy("component", "x", "y", "label", "size").applyInPandas(compare, "id long, root long, n long"))
+    crowds = dealt.groupBy("component", "x", "y", "label", "size").applyInPandas(compare, "id long, root long, n long")
+    pairs = close_pairs(met.where("NOT crowd").select("a", "b"), classes, threshold)
+    for end in "ab":
+        pairs = pairs.join(groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
+    # Pairs within one group are among its own links already.
+    pairs = pairs.where("group_a IS NULL OR group_b IS NULL OR group_a <> group_b")
+    links = saved(crowds.unionByName(pairs.selectExpr("inline(array(struct(a AS id, a AS root, copies_b AS n), struct(b AS id, a AS root, copies_a AS n)))")))
     near = links.groupBy("id").agg(F.sum("n").alias("n"))
     joined = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     members = classes.select("id", "same", "low", "copies").join(near, "id", "left").join(joined, "id", "left")

@@ -89,6 +89,36 @@ def test_vector_links_equal_all_pairs(spark):
     assert all((got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True) for k in range(96, 102))
 
 
+def test_short_vectors_lose_no_links(spark):
+    rng = np.random.default_rng(9)
+    vectors = [rng.standard_normal(size) for size in (1, 2, 3, 8, 15) for _ in range(60)]
+    rows = [(k, v.tolist(), k % 2) for k, v in enumerate(vectors)]
+    got = {r.vec_id: r.n_links for r in vector_dedup.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = [v / np.linalg.norm(v) for v in vectors]
+    close = lambda a, b: a != b and (a - b) % 2 == 0 and len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.93
+    assert got == {a: sum(close(a, b) for b in range(len(unit))) for a in range(len(unit))}
+
+
+def test_meetings_of_small_buckets_and_crowds(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    sizes = [1, 2, 8, 9, 30, 3, 1, 8, 12]
+    rows = [(bucket, 100 * bucket + k) for bucket, n in enumerate(sizes) for k in range(n)]
+    got = {tuple(r) for r in vector_dedup.meetings(spark.createDataFrame(rows, "bucket long, id long").coalesce(1)).collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = set()
+    for bucket, n in enumerate(sizes):
+        low = 100 * bucket
+        want |= {(low, low + k, True) for k in range(1, n)} if n > 8 else {(low + j, low + k, False) for k in range(n) for j in range(k)}
+    assert got == want
+
+
+def test_unrelated_vectors_form_no_groups(spark):
+    x = np.random.default_rng(10).standard_normal((10_000, 64))
+    rows = spark.createDataFrame([(k, v.tolist(), "one", 64) for k, v in enumerate(x)], "id long, vector array<double>, label string, size int")
+    met = vector_dedup.meetings(vector_dedup.filter_rows(rows, vector_dedup.codewords(10_000), 0.93))
+    assert met.where("crowd").count() == 0
+
+
 def test_vector_filters_find_pairs_at_the_limit():
     rng = np.random.default_rng(6)
     x = rng.standard_normal((256, 64))

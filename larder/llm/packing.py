@@ -15,13 +15,14 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.frames import corpus_table
-from larder.llm.tokens import default_vocabulary, encoder
+from larder.llm.tokens import default_vocabulary, encoded, encoder
+from larder.llm.words import slices
 
 # Windows packed together, and how full they are to be: enough windows for an even
 # result and few enough for quick merges, with room for what imbalance remains.
@@ -84,6 +85,15 @@ def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
         windows += 1 + int(over * windows // (2 * capacity))
 
 
+def offsets(window: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Where each piece begins in its window, the pieces of a window one after another."""
+    order = np.argsort(window, kind="stable")
+    before = np.cumsum(length[order]) - length[order]
+    offset = np.empty(len(window), np.int64)
+    offset[order] = before - before[np.searchsorted(window[order], window[order])]
+    return offset
+
+
 def pieces(doc_id, ids: bytes, capacity: int) -> Iterator[tuple]:
     """(doc_id, start, length, ids_crc32, doc_tokens): whole windows, then the rest in even parts."""
     total = len(ids) // 4
@@ -105,29 +115,28 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_i
     task that runs again packs the same way.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         waiting, tokens = [], 0
 
-        def placed(rows: list[tuple], window: np.ndarray) -> pd.DataFrame:
+        def placed(rows: list[tuple], window: np.ndarray) -> pa.RecordBatch:
             nonlocal sequence
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-            out["doc_id"] = out["doc_id"].astype("Int64")
-            out["sequence_id"] = sequence + window
-            out["offset"] = out.groupby("sequence_id")["length"].cumsum() - out["length"]
+            columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+            columns += [pa.array(sequence + window), pa.array(offsets(window, np.array([r[2] for r in rows])))]
             sequence += int(window.max()) + 1
-            return out
+            return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECE.split(", ")])
 
-        def packed(rows: list[tuple]) -> pd.DataFrame:
+        def packed(rows: list[tuple]) -> pa.RecordBatch:
             return placed(rows, pack(np.array([r[2] for r in rows]), capacity))
 
         for batch in batches:
-            for k in range(0, len(batch), 500):
-                part, full = batch.iloc[k : k + 500], []
-                for doc_id, ids in zip(part["doc_id"], words.encode_all([t or "" for t in part["text"]])):
-                    doc_id = None if pd.isna(doc_id) else int(doc_id)
+            start = 0
+            for part in slices(batch.column(1)):
+                doc_ids, full = batch.column(0).slice(start, len(part)).to_pylist(), []
+                start += len(part)
+                for doc_id, ids in zip(doc_ids, encoded(part, vocabulary)):
                     for piece in pieces(doc_id, ids + end, capacity):
                         if piece[2] == capacity:
                             full.append(piece)
@@ -143,7 +152,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_i
         if waiting:
             yield packed(waiting)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PIECE)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.frames import corpus_table, fresh_name, saved, sent_if_small
-from larder.llm.words import Texts, slices
+from larder.llm.words import SMALL_SLICE_BYTES, Texts, slices
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 WINDOW = 5
@@ -50,7 +50,7 @@ def measure(texts: pa.Array) -> list[np.ndarray]:
 
 
 def measure_batch(texts: pa.Array) -> pa.Array:
-    parts = [measure(x) for x in slices(texts)]
+    parts = [measure(x) for x in slices(texts, SMALL_SLICE_BYTES)]
     columns = [np.concatenate(x).astype(np.int64) for x in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 5
     return pa.StructArray.from_arrays([pa.array(x) for x in columns], list(MEASURES))
 

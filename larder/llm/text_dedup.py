@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.frames import corpus_table, fresh_name, saved, sent_if_small
 from larder.llm.links import blocks, bucket_ties, components, local_roots
-from larder.llm.words import BASE, Texts, mix, powers, slices
+from larder.llm.words import BASE, SMALL_SLICE_BYTES, Texts, mix, powers, slices
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 14, 4
@@ -73,7 +73,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
         seen = np.zeros(SLOTS)
         for batch in batches:
             start = 0
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), SMALL_SLICE_BYTES):
                 share = batch.column(1).slice(start, len(part)).to_numpy()
                 start += len(part)
                 doc, hashes, _ = shingles(Texts(part, lower=True))
@@ -135,7 +135,7 @@ def sketch_column(factor):
     def sketch(texts: pa.Array) -> pa.Array:
         sampler, out = Sampler(BANDS * BAND_ROWS), []
         salt = np.arange(1, BANDS + 1, dtype=np.uint64)
-        for part in slices(texts):
+        for part in slices(texts, SMALL_SLICE_BYTES):
             t = Texts(part, lower=True)
             same, bands = np.zeros(t.n, np.uint64), np.zeros((t.n, BANDS), np.uint64)
             doc, hashes, count = shingles(t)

@@ -12,8 +12,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
+from larder.llm.words import give_back_memory
+
 # Memory for words a worker has seen lately, and as much again for those before; a forgotten word costs time only.
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 32 << 20
 # What a remembered word takes beside its letters and ids.
 WORD_BYTES = 240
 # A character encoded between words to tell their ids apart; a word that holds it is encoded alone.
@@ -43,7 +45,7 @@ class WordEncoder:
         self.known: dict[str, bytes] = {"": b""}
         self.before: dict[str, bytes] = {}
         self.size = 0
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")

@@ -6,6 +6,7 @@ splits texts as the pattern ``[^\\x20\\x09-\\x0D]+`` does.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 21
+# Slices for work that needs many numbers per byte.
+SMALL_SLICE_BYTES = 1 << 20
 SLICE_TEXTS = 1 << 15
 
 SPACE = np.zeros(256, bool)
@@ -39,12 +42,20 @@ def powers(n: int) -> list[np.ndarray]:
     """``BASE`` and its inverse to the powers 0 to n - 1, modulo 2**64."""
     if len(_powers[0]) < n:
         for k, base in enumerate((BASE, BASE_INVERSE)):
-            steps = np.full(max(n, SLICE_BYTES), base)
+            steps = np.full(max(n, SMALL_SLICE_BYTES), base)
             steps[0] = 1
             _powers[k] = np.cumprod(steps, dtype=np.uint64)
     return _powers
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: several workers share an executor's, and idle ones would keep theirs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems have it
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Runs of texts of about ``limit`` bytes and at most ``SLICE_TEXTS`` texts; a longer text comes alone."""
     if isinstance(texts, pa.ChunkedArray):
@@ -56,8 +67,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = min(start + SLICE_TEXTS, max(start + 1, int(np.searchsorted(ends, done + limit, "right"))))
         yield texts.slice(start, stop - start)
         start = stop
-    # Arrow keeps freed memory for itself, and several workers share an executor's.
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 class Texts:

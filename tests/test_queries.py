@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from compare import diff, duckdb_connection
 
-from larder.plans import catalog, change_effects, dump_quality, durations, feed, history, io_jobs, late_files, pairings, recipes, scorecards, trends
+from larder.plans import (
+    activity, amounts, catalog, change_effects, dump_quality, durations, feed, history, io_jobs, late_files, outdated, pairings, recipes, scorecards,
+    seen_recipes, similar_titles, trends)
 from larder.streaming import feed_stream
 
 # (job, expected-result SQL); the job reads the tables, DuckDB runs the SQL on them.
@@ -78,6 +80,10 @@ CASES = [
     (trends.keyword_share_trend, trends.KEYWORD_SHARE_TREND_SQL),
     (late_files.late_file_catch_up, late_files.LATE_FILE_CATCH_UP_SQL),
     (pairings.ingredient_pairings, pairings.INGREDIENT_PAIRINGS_SQL),
+    (outdated.dump_outdated_lines, outdated.DUMP_OUTDATED_LINES_SQL),
+    (similar_titles.similar_recipe_titles, similar_titles.SIMILAR_RECIPE_TITLES_SQL),
+    (amounts.ingredient_amount_totals, amounts.INGREDIENT_AMOUNT_TOTALS_SQL),
+    (activity.recipe_activity, activity.RECIPE_ACTIVITY_SQL),
     (scorecards.delivery_scorecard, scorecards.DELIVERY_SCORECARD_SQL),
     (scorecards.recipe_gap_combinations, scorecards.RECIPE_GAP_COMBINATIONS_SQL),
     (io_jobs.dump_format_roundtrip, io_jobs.DUMP_FORMAT_ROUNDTRIP_SQL),
@@ -138,6 +144,15 @@ def test_sketches_stay_within_their_bounds(spark, data_dir, connections):
         assert r.q25 <= r.q50 <= r.q75 <= r.q95
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_recipes_seen_stay_within_five_per_cent(spark, data_dir, connections, dataset):
+    exact = {day: rest for day, *rest in connections[dataset].execute(seen_recipes.RECIPES_SEEN_EXACTLY_SQL).fetchall()}
+    got = {day: rest for day, *rest in seen_recipes.recipes_seen_rolling(spark, f"{data_dir}/{dataset}").collect()}
+    assert got.keys() == exact.keys()
+    for day, (dump_days, recipes) in exact.items():
+        assert got[day][0] == dump_days and abs(got[day][1] - recipes) <= (2 if recipes < 40 else 0.05 * recipes)
+
+
 def test_audit_sample_is_reproducible_and_sized(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     a = dump_quality.dump_audit_sample(spark, root)

@@ -29,7 +29,7 @@ from larder.llm.words import BASE, SLICE_TEXTS, Texts, mix, slices
 
 PRIOR = 200.0
 ADDED = 0.1
-# Tokens in one group of words, and the share of all tokens from which a word is frequent.
+# Tokens in one group of words, and the share of all tokens from which a word is frequent; more tokens than a group has always make it so.
 GROUP_TOKENS = 2_500_000
 FREQUENT = 1 / 4096
 # Hashes that stand for the end of a text, and for its start as a context.
@@ -173,7 +173,7 @@ def language_scores(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), (~held_out()).alias("trains"), "text")
     counts = saved(word_counts(rows.where("trains")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = sorted((r.word % (1 << 64), r.n) for r in counts.where(F.col("n") > FREQUENT * total).collect())
+    top = sorted((r.word % (1 << 64), r.n) for r in counts.where(F.col("n") > min(FREQUENT * total, GROUP_TOKENS)).collect())
     frequent, often = np.array([w for w, _ in top], np.uint64), np.array([n for _, n in top], np.int64)
     dealt = deal(rows, 1 + total // GROUP_TOKENS, frequent)
     scored = dealt.groupBy("group").applyInPandas(

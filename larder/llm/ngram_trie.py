@@ -3,7 +3,9 @@
 The first level holds the words, the second the contexts seen before each
 word.  Both are rising sequences in Elias-Fano form: the low bits of every
 entry side by side, the high bits in unary.  A word's contexts are the entries
-between two pointers, which rise too.  The buffer can be a file that is memory-mapped,
+between two pointers, which rise too.  So that all contexts together rise, each
+word's are counted on from the last entry of the word before; a search starts
+from that entry and ends with the word's own last one.  The buffer can be a file that is memory-mapped,
 an anonymous map or plain bytes.
 """
 
@@ -12,7 +14,6 @@ from __future__ import annotations
 import numpy as np
 
 PAGE = 1 << 14
-CONTEXT_BITS = np.uint64(32)
 
 
 def log_steps(values: np.ndarray, bits: int = 16) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +55,15 @@ class Rising:
             value |= self.lows[a:b, j].astype(np.uint64) << np.uint64(8 * j)
         return value
 
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The entries at sorted places."""
+        found = np.empty(len(places), np.uint64)
+        pages = places // PAGE
+        edges = [*np.flatnonzero(np.diff(pages, prepend=-1)).tolist(), len(places)]
+        for a, b in zip(edges, edges[1:]):
+            found[a:b] = self.page(int(pages[a]))[places[a:b] % PAGE]
+        return found
+
     def successors(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For sorted values: the place of the first entry not below each, and whether it is equal."""
         at, equal = np.full(len(wanted), self.n), np.zeros(len(wanted), bool)
@@ -74,8 +84,11 @@ def write_trie(words: np.ndarray, backoffs: np.ndarray, pointers: np.ndarray, co
 
     ``backoffs`` are the logarithms for a word in unseen contexts, ``logs`` those of the pairs.
     """
-    owner = np.repeat(np.arange(len(words), dtype=np.uint64), np.diff(pointers.astype(np.int64)))
-    parts = [*rising(words), *log_steps(backoffs), *rising(pointers), *rising(owner << CONTEXT_BITS | contexts), *log_steps(logs)]
+    counts = np.diff(pointers.astype(np.int64))
+    lasts = np.zeros(len(words), np.uint64)
+    lasts[counts > 0] = contexts[np.cumsum(counts)[counts > 0] - 1] + np.uint64(1)
+    counted_on = contexts + np.repeat(np.cumsum(lasts) - lasts, counts)
+    parts = [*rising(words), *log_steps(backoffs), *rising(pointers), *rising(counted_on), *log_steps(logs)]
     sizes = np.array([len(parts), *(p.nbytes for p in parts)], "<u8")
     return b"".join([sizes.tobytes(), *(p.tobytes() + bytes(-p.nbytes % 8) for p in parts)])
 
@@ -98,16 +111,19 @@ class Trie:
     def read(self, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Logarithm of each pair, sorted by word and context, and which words are known.
 
-        A pair is looked up as its context's successor among those of its
-        word; an unseen pair gets its word's backoff, an unknown word NaN.
+        A pair is looked up as its context's successor between its word's
+        pointers; an unseen pair gets its word's backoff, an unknown word NaN.
         """
         place, known = self.words.successors(words)
-        place = np.minimum(place, max(self.words.n - 1, 0)).astype(np.uint64)
-        value = np.full(len(words), np.nan)
+        value, asked = np.full(len(words), np.nan), np.flatnonzero(known)
         codes, (low, step) = self.backoffs
-        value[known] = codes[place[known].astype(np.int64)] * step + low
-        asked = np.flatnonzero(known)
-        at, seen = self.contexts.successors(place[asked] << CONTEXT_BITS | contexts[asked])
+        value[asked] = codes[place[asked]] * step + low
+
+        begin, end = (self.pointers.at(place[asked] + k).astype(np.int64) for k in (0, 1))
+        asked, begin, end = (x[end > begin] for x in (asked, begin, end))
+        wanted = contexts[asked] + np.where(begin > 0, self.contexts.at(np.maximum(begin - 1, 0)) + np.uint64(1), np.uint64(0))
+        inside = wanted <= self.contexts.at(end - 1)
+        at, seen = self.contexts.successors(wanted[inside])
         codes, (low, step) = self.logs
-        value[asked[seen]] = codes[at[seen]] * step + low
+        value[asked[inside][seen]] = codes[at[seen]] * step + low
         return value, known

@@ -33,6 +33,8 @@ ARCHIVE_BYTES = 8 << 20
 DICTIONARY_BYTES = 64 << 10
 TRAINING_BYTES = 2 << 20
 READ_BYTES = 16 << 10
+# Repeated contents whose owners are sent to every task, about 60 bytes each.
+COMMON_CONTENTS = 500_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -45,9 +47,9 @@ def header(first: str, fields: list[tuple[str, object]]) -> bytes:
     return "\r\n".join([first, *(f"{k}: {v}" for k, v in fields if v is not None), "", ""]).encode()
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, written: str) -> bytes:
-    """A response record, or a revisit record without payload when ``refers_to`` is given."""
-    http = header("HTTP/1.1 200 OK", [("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload))])
+def record(page_id: int | None, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None, written: str) -> bytes:
+    """A response record, or a revisit record when ``refers_to`` is given; that one needs no ``payload``, only its ``size``."""
+    http = header("HTTP/1.1 200 OK", [("Content-Type", "text/html; charset=utf-8"), ("Content-Length", size)])
     block = http if refers_to is not None else http + payload
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
@@ -112,18 +114,29 @@ def parsed(data: bytes) -> tuple:
     return page and int(page), size, digest, fields["WARC-Type"], source and int(source), payload
 
 
-def with_originals(pages: DataFrame, shortest: int = 1000) -> DataFrame:
-    """(page_id, url, html, digest, refers_to): pages and the page that holds their content, if it is another.
+def with_originals(pages: DataFrame, shortest: int = 1000, common: int = COMMON_CONTENTS) -> DataFrame:
+    """(page_id, url, html, size, digest, refers_to): pages and the page that holds their content, if it is another.
 
-    Of equal contents of at least ``shortest`` bytes, the largest page_id keeps it.
+    Of equal contents of at least ``shortest`` bytes, the largest page_id keeps
+    it; the others' html is ''.  The ``common`` most repeated contents are
+    looked up where the pages are read.  Only if there are more does page text
+    move, and then no content with many copies is among it.
     """
     html = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", "url", html.alias("html"), F.sha1(F.encode(html, "UTF-8")).alias("digest"))
+    rows = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).alias("size"), F.sha1(F.encode(html, "UTF-8")).alias("digest"))
     owners = saved(
-        rows.where(F.octet_length("html") >= shortest).groupBy("digest")
-        .agg(F.max("page_id").alias("owner"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
+        rows.where(F.col("size") >= shortest).groupBy("digest").agg(F.max("page_id").alias("owner"), F.count("*").alias("copies")).where("copies > 1"))
+    most = saved(owners.orderBy(F.desc("copies"), "digest").limit(common)).drop("copies")
     refers_to = F.when(F.col("owner") != F.coalesce("page_id", F.lit(-1)), F.col("owner"))
-    return rows.join(owners, "digest", "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
+    rows = rows.join(F.broadcast(most), "digest", "left").withColumn("refers_to", refers_to)
+    if owners.count() > common:
+        # Pages whose content has been found get a key of their own, so they don't meet in one task.
+        rows = rows.withColumn("key", F.when(F.col("owner").isNull(), F.col("digest")).otherwise(F.coalesce(F.col("page_id").cast("string"), F.lit(""))))
+        rows = rows.withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html"))).drop("owner")
+        others = owners.join(F.broadcast(most), "digest", "left_anti").select(F.col("digest").alias("key"), "owner")
+        rows = rows.join(others, "key", "left").withColumn("refers_to", F.coalesce("refers_to", refers_to))
+    kept = F.when(F.col("refers_to").isNull(), F.col("html")).otherwise("")
+    return rows.select("page_id", "url", kept.alias("html"), "size", "digest", "refers_to")
 
 
 def write_archives(pages: DataFrame, path: str, written: str = "1970-01-01T00:00:00Z") -> None:
@@ -137,9 +150,9 @@ def write_archives(pages: DataFrame, path: str, written: str = "1970-01-01T00:00
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
         for batch in batches:
-            for page_id, url, html, digest, refers_to in batch.itertuples(index=False):
+            for page_id, url, html, length, digest, refers_to in batch.itertuples(index=False):
                 number = lambda x: None if pd.isna(x) else int(x)
-                waiting.append(record(number(page_id), url, html.encode(), digest, number(refers_to), written))
+                waiting.append(record(number(page_id), url, html.encode(), length, digest, number(refers_to), written))
                 size += len(waiting[-1])
                 if size >= ARCHIVE_BYTES:
                     yield pd.DataFrame({"value": [archive(waiting)]})
@@ -148,7 +161,7 @@ def write_archives(pages: DataFrame, path: str, written: str = "1970-01-01T00:00
             yield pd.DataFrame({"value": [archive(waiting)]})
 
     # Ids as text: pandas would turn longs with nulls into floats.
-    rows = with_originals(pages).select(F.col("page_id").cast("string"), "url", "html", "digest", F.col("refers_to").cast("string"))
+    rows = with_originals(pages).select(F.col("page_id").cast("string"), "url", "html", "size", "digest", F.col("refers_to").cast("string"))
     files = rows.mapInPandas(run, "value binary").select(F.col("value").cast("string").alias("value"))
     files.write.option("lineSep", EMPTY_FRAME).option("maxRecordsPerFile", 1).text(path)
 

@@ -30,6 +30,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+@pytest.mark.parametrize("common", [0, 1, 2, 100])
+def test_repeated_contents_are_kept_once(spark, common):
+    contents = {"a": 40, "b": 7, "c": 2, "d": 1}
+    rows = [(10 * n + k, text * 1000) for k, (text, times) in enumerate(contents.items()) for n in range(times)] + [(None, "a" * 1000), (5, "short"), (6, "short")]
+    got = warc.with_originals(spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'u' AS url"), common=common).collect()
+    owner = {text * 1000: max(i for i, t in rows if i is not None and t == text * 1000) for text in contents}
+    want = [(i, len(t), None if owner.get(t, i) == i else owner[t]) for i, t in rows]
+    assert sorted(map(repr, want)) == sorted(repr((r.page_id, r.size, r.refers_to)) for r in got)
+    assert all((r.html == "") == (r.refers_to is not None) for r in got)
+
+
 def test_trie_in_a_mapped_file_finds_pairs(tmp_path):
     rng = np.random.default_rng(0)
     words = np.unique(rng.integers(0, 1 << 63, 40_000, dtype=np.uint64) * np.uint64(2))

@@ -1,39 +1,40 @@
-"""Phrases whose words occur together far more often than apart, found by set-oriented mining.
+"""Phrases whose words occur together far more often than apart, counted length by length.
 
-The words of all texts are kept as a relation of occurrences, in order: which
-phrase of a given length starts at which place.  A round counts the phrases,
-drops the rare ones' occurrences by a semi-join, and merges each remaining
-occurrence with the one at the next place: two overlapping frequent phrases
-make a candidate that is one word longer.
+A phrase can only be frequent if its parts are.  A round reads the texts and
+counts the phrases of one length whose words are frequent and whose two
+shorter parts may be, as far as a bitmap of the round before can tell.  The
+bitmap has a bounded size: it lets some rare phrases through but holds back no
+frequent one, and every phrase let through is counted exactly.
 
-Occurrences are stored in slices of a million words with a phrase list of
-their own.  Neighbouring places are always in one slice, so merging happens
-inside it; only its phrases with their counts are shuffled.
+A task sums up its own phrases before they are shuffled.  They travel as
+numbers of their words, packed, and are spelled only when they turn out to be
+frequent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import sha256
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.frames import corpus_table, saved, sent_if_small
-from larder.llm.words import Texts, slices
-from larder.session import work_dir
+from larder.llm.words import BASE, Texts, mix, slices
 
+# Words or phrases a task sums up at once.
 SLICE_WORDS = 1 << 20
-BATCH_ROWS = 1 << 16
-# One row per slice has its places, packed: the number of the phrase that starts at each, -1 for none or a break.
-# The slice's other rows list its phrases, each with its number and occurrences.  The row with the places
-# has a phrase no text holds, so that joins on the phrase deal these rows out too.
-SLICE = "slice long, lang string, places binary, number int, phrase string, n long"
+# Phrases that are summed up across tasks in one group, at most about.
+GROUP_PHRASES = 1 << 20
+# The bitmap of frequent phrases has two to this power bits, 16 MB.
+FILTER_BITS = 27
 BREAKS = np.zeros(256, bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 APART = BREAKS.copy()
@@ -43,9 +44,9 @@ EXACT = "decimal(38,0)"
 RANK_PARTS = 64
 
 
-def packed(places: np.ndarray) -> bytes:
-    """32-bit integers compressed to a third: their first bytes, then their second ones and so on."""
-    return zstandard.ZstdCompressor(level=1).compress(places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit integers compressed: their first bytes, then their second ones and so on."""
+    return zstandard.ZstdCompressor(level=1).compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def unpacked(data: bytes) -> np.ndarray:
@@ -53,100 +54,161 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
-def slice_rows(number: int, lang: str, places: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.Table:
-    rows = 1 + len(phrases)
-    return pa.table({
-        "slice": pa.repeat(pa.scalar(number, pa.int64()), rows), "lang": pa.repeat(pa.scalar(lang, pa.string()), rows),
-        "places": pa.chunked_array([[packed(places)], pa.nulls(rows - 1, pa.binary())], pa.binary()),
-        "number": pa.array(np.arange(-1, rows - 1), pa.int32()),
-        "phrase": pa.chunked_array([[f"\t{number}"], phrases.cast(pa.string())], pa.string()),
-        "n": pa.array(np.insert(counts, 0, counts.sum()), pa.int64())})
+def by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Texts, np.ndarray]]:
+    """The texts of (lang, text) rows, a slice of one language at a time, and their words' hashes.
 
+    Equal words of different languages have different hashes.
+    """
+    for batch in batches:
+        for lang in batch.column(0).unique():
+            salt = np.frombuffer(sha256(lang.as_py().encode()).digest()[:8], np.uint64)
+            for part in slices(batch.column(1).filter(pc.equal(batch.column(0), lang))):
+                texts = Texts(part, lower=True, space=APART)
+                yield lang.as_py(), texts, mix(texts.word_hashes() + salt)
 
-class Words:
-    """Words of one language's texts in order, with a 0 after each piece."""
-
-    def __init__(self):
-        self.hashes: list[np.ndarray] = []
-        self.spelled: dict[int, str] = {}
-
-    def add(self, texts: pa.Array) -> int:
-        t = Texts(texts, lower=True, space=APART)
-        hashes = t.word_hashes()
-        distinct, first = np.unique(hashes, return_index=True)
-        for word, k in zip(distinct.tolist(), first.tolist()):
-            if word not in self.spelled:
-                self.spelled[word] = t.data[t.starts[k] : t.ends[k]].tobytes().decode()
-        piece = np.cumsum(BREAKS[t.data])[t.starts]
-        cut = np.flatnonzero((np.diff(t.doc) != 0) | (np.diff(piece) != 0)) + 1
-        self.hashes += [np.insert(hashes, cut, 0), np.zeros(1, np.uint64)]
-        return len(hashes)
 
-    def rows(self, number: int, lang: str) -> pa.Table:
-        distinct, places, counts = np.unique(np.concatenate(self.hashes), return_inverse=True, return_counts=True)
-        return slice_rows(number, lang, places - 1, pa.array([self.spelled[w] for w in distinct[1:].tolist()], pa.string()), counts[1:])
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(lang, word, hash, n): how often each word occurs in a part of the texts; a null word has the part's total."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, spelled, total = [], {}, 0
+
+        def summed() -> pa.RecordBatch:
+            words, counts = np.unique(np.concatenate(seen), return_counts=True)
+            langs, texts = zip(*[spelled[w] for w in words.tolist()])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(langs, pa.string()), pa.array(texts, pa.string()), pa.array(words.view(np.int64)), pa.array(counts)],
+                ["lang", "word", "hash", "n"])
+
+        for lang, texts, hashes in by_lang(batches):
+            if not len(hashes):
+                continue
+            distinct, first = np.unique(hashes, return_index=True)
+            for word, k in zip(distinct.tolist(), first.tolist()):
+                if word not in spelled:
+                    spelled[word] = lang, texts.data[texts.starts[k] : texts.ends[k]].tobytes().decode()
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "word": pa.nulls(1, pa.string()), "hash": pa.nulls(1, pa.int64()), "n": [len(hashes)]})
+            seen.append(hashes)
+            total += len(hashes)
+            if total >= SLICE_WORDS:
+                yield summed()
+                seen, spelled, total = [], {}, 0
+        if seen:
+            yield summed()
+
+    return docs.mapInArrow(run, "lang string, word string, hash long, n long")
+
+
+def phrase_hashes(words: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each column of word numbers."""
+    run = np.zeros(words.shape[1], np.uint64)
+    for row in words:
+        run = run * BASE + (row + 1).astype(np.uint64)
+    return mix(run)
+
+
+def phrase_counts(docs: DataFrame, length: int, known: Broadcast, shorter: Broadcast | None, parts: int) -> DataFrame:
+    """(part, words, n): phrases of ``length`` words in a part of the texts and how often each occurs, packed.
+
+    ``known`` has the sorted hashes of frequent words, whose places there are
+    the words' numbers, and ``shorter`` the bitmap of frequent phrases that are
+    a word shorter.  The upper ``parts`` bits of a phrase's hash are its part.
+    """
 
-def word_slices(docs: DataFrame) -> DataFrame:
-    """The occurrences of single words of (lang, text), in slices."""
+    def starting(texts: Texts, hashes: np.ndarray) -> np.ndarray:
+        """The word numbers of the phrases that may be frequent, a column each."""
+        numbers = np.minimum(np.searchsorted(known.value, hashes), len(known.value) - 1).astype(np.int32)
+        piece = np.cumsum(BREAKS[texts.data])[texts.starts]
+        n = max(len(hashes) - length + 1, 0)
+        last = slice(length - 1, length - 1 + n)
+        fits = (texts.doc[:n] == texts.doc[last]) & (piece[:n] == piece[last])
+        frequent = known.value[numbers] == hashes
+        for k in range(length):
+            fits &= frequent[k : k + n]
+        at = np.flatnonzero(fits)
+        words = np.stack([numbers[at + k] for k in range(length)])
+        if shorter:
+            for part in (slice(0, -1), slice(1, None)):
+                bit = phrase_hashes(words[part]) >> np.uint64(64 - FILTER_BITS)
+                flags = shorter.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)
+                words = words[:, (flags & 1).astype(bool)]
+        return words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, total, langs = TaskContext.get().partitionId() << 32, 0, {}
-        for batch in batches:
-            for lang in batch.column(0).unique():
-                for part in slices(batch.column(1).filter(pc.equal(batch.column(0), lang))):
-                    total += langs.setdefault(lang.as_py(), Words()).add(part)
-                    if total >= SLICE_WORDS:
-                        for name, words in langs.items():
-                            yield from words.rows(number, name).to_batches(BATCH_ROWS)
-                            number += 1
-                        total, langs = 0, {}
-        for name, words in langs.items():
-            yield from words.rows(number, name).to_batches(BATCH_ROWS)
-            number += 1
-
-    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, SLICE)
-
-
-def merge_neighbours(occurrences: pa.Table, frequent: pa.Table) -> pa.Table:
-    """One slice's occurrences of phrases a word longer, from those of its ``frequent`` ones."""
-    if not len(occurrences) or not len(frequent):
-        return slice_rows(0, "", np.zeros(0), pa.array([], pa.string()), np.zeros(0)).slice(0, 0)
-    places = unpacked(occurrences["places"][0].as_py())
-    rank = np.full(int(places.max()) + 2, -1, np.int64)  # the last one stands for -1
-    rank[frequent["number"].to_numpy()] = np.arange(len(frequent))
-    known = rank[places]
-    at = np.flatnonzero((known[:-1] >= 0) & (known[1:] >= 0))
-    pairs, phrase, counts = np.unique(known[at] * len(frequent) + known[at + 1], return_inverse=True, return_counts=True)
-    longer = np.full(len(places), -1, np.int32)
-    longer[at] = phrase
-    phrases = frequent["phrase"].combine_chunks()
-    last = pc.replace_substring_regex(phrases, "^.* ", "")
-    joined = pc.binary_join_element_wise(phrases.take(pa.array(pairs // len(frequent))), last.take(pa.array(pairs % len(frequent))), " ")
-    return slice_rows(occurrences["slice"][0].as_py(), occurrences["lang"][0].as_py(), longer, joined, counts)
+        waiting, total = [], 0
+
+        def summed() -> pa.RecordBatch:
+            words = np.concatenate(waiting, axis=1)
+            hashes, first, counts = np.unique(phrase_hashes(words), return_index=True, return_counts=True)
+            part = (hashes >> np.uint64(1)) >> np.uint64(63 - parts)
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            rows = [(int(part[a]), packed(words[:, first[a:b]].ravel()), packed(counts[a:b])) for a, b in zip(cuts, cuts[1:])]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "words", "n"])
+
+        for _, texts, hashes in by_lang(batches):
+            words = starting(texts, hashes)
+            if words.size:
+                waiting.append(words)
+                total += words.shape[1]
+            if total >= SLICE_WORDS:
+                yield summed()
+                waiting, total = [], 0
+        if waiting:
+            yield summed()
+
+    return docs.mapInArrow(run, "part long, words binary, n binary")
+
+
+def frequent_in_part(counts: DataFrame, length: int, known: Broadcast, least: int) -> DataFrame:
+    """(hash, words, f): the phrases with ``least`` occurrences or more, as hashes of their words."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        words = np.concatenate([unpacked(w).reshape(length, -1) for w in rows["words"].to_pylist()], axis=1)
+        n = np.concatenate([unpacked(c) for c in rows["n"].to_pylist()])
+        hashes, first, place = np.unique(phrase_hashes(words), return_index=True, return_inverse=True)
+        total = np.bincount(place, n).astype(np.int64)
+        kept = np.flatnonzero(total >= least)
+        spelled = known.value[words[:, first[kept]].T.ravel()].view(np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(kept) + 1) * length, pa.int32()), pa.array(spelled))
+        return pa.table({"hash": pa.array(hashes[kept].view(np.int64)), "words": lists, "f": pa.array(total[kept])})
+
+    return counts.groupBy("part").applyInArrow(run, "hash long, words array<long>, f long")
+
+
+def bitmap(phrases: DataFrame) -> np.ndarray:
+    """Flags for the upper bits of the phrases' hashes."""
+    bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1
+    rows = phrases.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    flags = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for bucket, bits in rows.toLocalIterator():
+        flags[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    return flags
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, f, words) of all phrases with ``f`` >= ``least`` occurrences, and (lang, n), each language's words.
 
-    A round makes its phrases twice, to count them and to keep the frequent
-    ones, as storing all of them would take several times the space of the texts.
-    They are told apart by 64-bit hashes.
+    Words and phrases are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
-    folder, counted, occurrences = work_dir(spark, "phrases"), [], word_slices(docs)
-    for words in range(1, longest + 1):
-        occurrences = occurrences.withColumn("key", F.xxhash64("lang", "phrase"))
-        totals = saved(occurrences.where("places IS NULL").groupBy("key").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
-        kept = occurrences.join(sent_if_small(totals), "key", "left").where("places IS NOT NULL OR f IS NOT NULL")
-        kept.drop("key").write.parquet(f"{folder}/{words}")
-        kept = spark.read.schema(f"{SLICE}, f long").parquet(f"{folder}/{words}")
-        places, frequent = kept.where("places IS NOT NULL"), kept.where("places IS NULL")
-        counted.append(frequent.groupBy("lang", "phrase").agg(F.first("f").alias("f")).withColumn("words", F.lit(words)))
-        if words == 1:
-            sizes = places.groupBy("lang").agg(F.sum("n").alias("n"))
-        occurrences = places.select("slice", "lang", "places").groupBy("slice").cogroup(
-            frequent.select("slice", "number", "phrase").groupBy("slice")).applyInArrow(merge_neighbours, SLICE)
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    counts = word_counts(docs).groupBy("lang", "word").agg(F.first("hash").alias("hash"), F.sum("n").alias("f"))
+    counts = saved(counts.where((F.col("f") >= least) | F.col("word").isNull()))
+    sizes, words = counts.where("word IS NULL").select("lang", F.col("f").alias("n")), counts.where("word IS NOT NULL")
+    counted = [words.select("lang", F.col("word").alias("phrase"), "f", F.lit(1).alias("words"))]
+    hashes = np.sort(words.select("hash").toArrow()["hash"].to_numpy().view(np.uint64))
+    if not len(hashes):
+        return counted[0], sizes
+    known, shorter = spark.sparkContext.broadcast(hashes), None
+    parts = max(0, ceil(log2(sizes.agg(F.sum("n")).first()[0] / GROUP_PHRASES)))
+    spelling = sent_if_small(words.select(F.col("hash").alias("one"), "lang", "word"))
+    for length in range(2, longest + 1):
+        found = saved(frequent_in_part(phrase_counts(docs, length, known, shorter, parts), length, known, least))
+        spelled = found.select("hash", "f", F.posexplode("words").alias("k", "one")).join(spelling, "one").groupBy("hash").agg(
+            F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("k", "word")))["word"].alias("w"), F.first("f").alias("f"))
+        counted.append(spelled.select("lang", F.array_join("w", " ").alias("phrase"), "f", F.lit(length).alias("words")))
+        if length < longest:
+            shorter = spark.sparkContext.broadcast(bitmap(found))
     return saved(reduce(DataFrame.unionByName, counted)), sizes
 
 

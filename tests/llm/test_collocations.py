@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pytest
 
 from larder.llm import collocations as module
@@ -52,6 +53,18 @@ def test_equals_plain_counts(spark, monkeypatch, slice_words, top):
     assert sorted(map(tuple, got)) == want and len(want) > 12
 
 
+def test_phrases_travel_in_less_space_than_their_texts(spark):
+    """Any two of 3000 common words may follow each other, so nearly every pair is a phrase of its own to count."""
+    rng = Random(5)
+    texts = [" ".join(f"common{rng.randrange(3000)}" for _ in range(2000)) for _ in range(200)]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string")
+    hashes = np.array([r.hash for r in module.word_counts(docs).where("word IS NOT NULL").select("hash").distinct().collect()])
+    known = spark.sparkContext.broadcast(np.sort(hashes.view(np.uint64)))
+    sent = module.phrase_counts(docs, 2, known, None, 3).collect()
+    assert sum(int(module.unpacked(r.n).sum()) for r in sent) == 200 * 1999
+    assert sum(len(r.words) + len(r.n) for r in sent) < sum(map(len, texts)) / 2
+
+
 def test_tables_without_phrases(spark, odd_docs, no_docs):
     assert collocations(no_docs).count() == 0
     got = collocations(odd_docs, least=9).collect()

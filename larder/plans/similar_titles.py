@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.operators.latest import current_versions
 from larder.operators.similar_sets import similar_sets
 from larder.plans.sqltext import DUCKDB_CURRENT
+from larder.session import checkpoint_root
 from larder.sources.tables import recipe_dump
 
 # Letters, combining marks and decimal digits make up words.
@@ -22,7 +23,8 @@ def similar_titles(recipes: DataFrame, least: float = 0.75) -> DataFrame:
     """
     words = F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(TITLE_WORD), F.lit(0))))
     titles = recipes.select(words.alias("words")).where(F.size("words") > 0).groupBy("words").agg(F.count("*").alias("recipes"))
-    titles = titles.withColumn("title", F.array_join("words", " "))
+    checkpoint_root(recipes.sparkSession)
+    titles = titles.withColumn("title", F.array_join("words", " ")).checkpoint()
     pairs = similar_sets(titles, "title", "words", least)
     for side in "ab":
         pairs = pairs.join(titles.select(F.col("title").alias(f"title_{side}"), F.col("recipes").alias(f"recipes_{side}")), f"title_{side}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.amounts import register_ingredient_function
 from larder.operators.last_before import with_last_before
-from larder.operators.similar_sets import similar_sets
+from larder.operators.similar_sets import possible_pairs, similar_sets
 from larder.plans.activity import recipe_activity
 from larder.plans.seen_recipes import SUMMARY_SCHEMA, seen_up_to_each_day, store_day_summaries
 
@@ -52,6 +52,15 @@ def test_similar_sets_equal_all_pairs(spark, least):
     assert want and len(got) == len(want) and {(r.s_a, r.s_b): r.similarity for r in got} == want
 
 
+def test_few_sets_of_common_items_are_compared(spark):
+    rng = Random(6)
+    sets = [rng.sample(range(150), rng.randint(30, 40)) for _ in range(600)]
+    sets += [[*s[1:], 150] for s in sets[:5]]
+    pairs = possible_pairs(spark.createDataFrame(list(enumerate(sets)), "id long, items array<int>"), 0.75).collect()
+    assert {(n, 600 + n) for n in range(5)} <= {tuple(sorted(p)) for p in pairs}
+    assert len(pairs) < 0.01 * len(sets) ** 2 / 2
+
+
 def test_ingredient_function_in_a_users_query(spark):
     cases = {
         "2 cups Flour": (2.0, "cup", "flour"), "1 1/2 lbs  beef": (1.5, "lb", "beef"), "1/4 tsp salt": (0.25, "tsp", "salt"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.operators.intervals import join_containing
 from larder.plans.feed import DUCKDB_PARSED, parsed_messages
 from larder.plans.history import version_history
+from larder.session import checkpoint_root
 from larder.sources.tables import change_feed, recipe_dump
 
 
@@ -21,7 +22,10 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 def change_effects(feed: DataFrame, dump: DataFrame) -> DataFrame:
     """Every change beside the recipe version that was valid when it was made; a change before the first version has none."""
     versions = version_history(dump).select("url", "version", "valid_from", "valid_to", F.col("cookTime").alias("old_cook_time"))
-    found = join_containing(first_deliveries(feed), versions, "url", "changed_at", "valid_from", "valid_to")
+    checkpoint_root(feed.sparkSession)
+    # Saved, as the join reads the changes twice and parsing them is most of the work.
+    changes = first_deliveries(feed).checkpoint()
+    found = join_containing(changes, versions, "url", "changed_at", "valid_from", "valid_to")
     return found.select("change_id", "url", "changed_at", "version", "valid_from", "old_cook_time", "new_cook_time")
 
 

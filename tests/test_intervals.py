@@ -8,6 +8,8 @@ from random import Random
 from pyspark.sql import functions as F
 
 from larder.operators.intervals import join_containing
+from larder.plans.change_effects import change_effects
+from larder.sources.tables import change_feed, recipe_dump
 
 START = datetime(2020, 1, 1)
 
@@ -37,3 +39,8 @@ def test_one_long_interval_meets_its_rows_in_many_buckets(spark):
     assert joined.count() == 2000 and joined.where("a IS NULL").count() == 0
     keys = points.select("k", F.floor(F.unix_seconds("at") / (86400 * 14))).distinct().count()
     assert keys > 100  # The join key has this many values, so the rows of one recipe and one interval spread over tasks.
+
+
+def test_changes_are_parsed_once(spark, sf001):
+    effects = change_effects(change_feed(spark, sf001), recipe_dump(spark, sf001))
+    assert "parse_json" not in effects._jdf.queryExecution().toString()

@@ -95,6 +95,12 @@ def test_text_after_the_object_is_malformed(spark):
     assert [r.malformed for r in rows] == [r.want for r in rows]
 
 
+def test_filters_on_parsed_fields_parse_payloads_once(spark, sf001):
+    timed = parse_payload(change_feed(spark, sf001)).where(~F.col("malformed") & F.col("changed_at").isNotNull())
+    plan = timed.select("changed_at", "op")._jdf.queryExecution().optimizedPlan().toString()
+    assert [line.split()[1] for line in plan.splitlines() if "parseJson" in line] == ["Generate"]
+
+
 def test_change_whose_first_copy_lacks_op_is_counted(spark, tmp_path):
     feed_rows = [made_up(1, change(1, op=None)), made_up(2, change(1), 2)]
     spark.createDataFrame(feed_rows, FEED_SCHEMA).write.parquet(str(tmp_path / "change_feed.parquet"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.frames import corpus_table
-from larder.llm.tokens import default_vocabulary, encoded, encoder
+from larder.llm.tokens import ENCODED_BYTES, default_vocabulary, encoded, encoder
 from larder.llm.words import slices
 
 # Windows packed together, and how full they are to be: enough windows for an even
@@ -133,7 +133,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_i
 
         for batch in batches:
             start = 0
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), ENCODED_BYTES):
                 doc_ids, full = batch.column(0).slice(start, len(part)).to_pylist(), []
                 start += len(part)
                 for doc_id, ids in zip(doc_ids, encoded(part, vocabulary)):

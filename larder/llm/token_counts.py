@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.frames import corpus_table, saved
-from larder.llm.tokens import default_vocabulary, encoded
+from larder.llm.tokens import ENCODED_BYTES, default_vocabulary, encoded
+from larder.llm.words import slices
 
 # Lengths are summed in blocks first, so that no task holds the whole histogram.
 BLOCK = 1024
@@ -19,8 +20,7 @@ def token_lengths(docs: DataFrame, vocabulary: str, text: str = "text") -> DataF
 
     @F.arrow_udf("long")
     def length(texts: pa.Array) -> pa.Array:
-        parts = (texts.slice(k, 500) for k in range(0, len(texts), 500))
-        return pa.array(np.array([len(ids) // 4 for part in parts for ids in encoded(part, vocabulary)], np.int64))
+        return pa.array(np.array([len(ids) // 4 for part in slices(texts, ENCODED_BYTES) for ids in encoded(part, vocabulary)], np.int64))
 
     return docs.select(length(text).alias("tokens"))
 

@@ -26,6 +26,15 @@ def test_remembered_words_give_the_tokenizers_ids(ids_of):
     assert got == [ids_of(t) for t in texts]
 
 
+def test_words_reach_the_tokenizer_once_with_nothing_between(monkeypatch, ids_of):
+    words, sent = encoder(default_vocabulary()), []
+    ids = words.ids
+    monkeypatch.setattr(words, "ids", lambda text, *rest: sent.append(text) or ids(text, *rest))
+    got = words.encode_all(["Some words, some more", "more words, some"] * 3)
+    assert sorted(" ".join(sent).split()) == [",", "more", "some", "words"]
+    assert np.frombuffer(got[1], "<u4").tolist() == ids_of("more words, some")
+
+
 def test_marks_after_any_letter_give_the_tokenizers_ids(ids_of):
     letters = [chr(c) for c in range(0x3100) if chr(c).isalpha()]
     texts = [f"x{c}. {c}{c}?! x{c},x {c}'s." for c in letters]
